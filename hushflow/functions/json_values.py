@@ -30,7 +30,8 @@ _NON_FINITE_TOKEN = r"([\[:,]\s*)(-?Infinity|NaN)(?=\s*[,\]}])"
 _JSON_SPACE = "[ \\t\\n\\r]*"
 
 
-def _with_sentinels(text: Column) -> Column:
+def with_sentinels(text: Column) -> Column:
+    """Swap non-finite number literals for sentinel strings that any JSON parser accepts."""
     return F.regexp_replace(text, _NON_FINITE_TOKEN, '$1"\\\\u0000nonfinite:$2"')
 
 
@@ -42,7 +43,7 @@ def parse_json_text(text: Column) -> Column:
     """
     first = F.try_parse_json(text)
     retry = F.when(
-        text.rlike("NaN|Infinity"), F.try_parse_json(_with_sentinels(text))
+        text.rlike("NaN|Infinity"), F.try_parse_json(with_sentinels(text))
     )
     value = F.coalesce(first, retry)
     opener = F.regexp_extract(text, "^" + _JSON_SPACE + "([\\[{])", 1)

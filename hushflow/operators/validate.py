@@ -74,13 +74,14 @@ def message_fields(df: DataFrame, value_col: str, text_col: str | None,
     )
     staged = staged.select(
         "*",
-        (F.col("_kind") == "object").alias("is_object"),
+        F.coalesce(F.col("_kind") == "object", F.lit(False)).alias("is_object"),
         F.col("_id_value").isNotNull().alias("has_id"),
         F.col("_ts_value").isNotNull().alias("has_timestamp"),
         F.col("_payload_value").isNotNull().alias("has_payload"),
         json_kind(F.col("_payload_value")).alias("_payload_kind"),
         value_to_json(F.col("_payload_value")).alias("payload_json"),
-    ).withColumn("payload_is_object", F.col("_payload_kind") == "object")
+    ).withColumn("payload_is_object",
+                 F.coalesce(F.col("_payload_kind") == "object", F.lit(False)))
     staged = with_key(staged, "_id_value", "key", raw_key_text)
     staged = with_json_timestamp(staged, "_ts_value", "event_ts")
     c = F.col
