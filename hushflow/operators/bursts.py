@@ -84,9 +84,11 @@ def number_bursts(slices: DataFrame, key: str, gap_us: int | None) -> DataFrame:
     """Add ``burst`` (1-based per key), ``opens`` and ``offset`` / ``burst_n`` to slices.
 
     With ``gap_us`` None every key is one burst (used for plain ranking).
-    ``offset`` is the number of the burst's events in earlier slices.
+    ``offset`` is the number of the burst's events in earlier slices.  An
+    optional ``_rank`` column orders slices sharing one ``_slice`` value.
     """
-    by_key = Window.partitionBy(key).orderBy("_slice")
+    slice_order = ["_slice", "_rank"] if "_rank" in slices.columns else ["_slice"]
+    by_key = Window.partitionBy(key).orderBy(*slice_order)
     prev_hi = F.lag("hi").over(by_key)
     opens = prev_hi.isNull()
     if gap_us is not None:
@@ -95,7 +97,7 @@ def number_bursts(slices: DataFrame, key: str, gap_us: int | None) -> DataFrame:
     numbered = slices.withColumn("opens", opens).withColumn(
         "burst", F.sum(F.col("opens").cast("long")).over(running)
     )
-    by_burst = Window.partitionBy(key, "burst").orderBy("_slice")
+    by_burst = Window.partitionBy(key, "burst").orderBy(*slice_order)
     before = by_burst.rowsBetween(Window.unboundedPreceding, -1)
     return numbered.withColumn(
         "offset", F.coalesce(F.sum("n").over(before), F.lit(0)).cast("long")
@@ -125,6 +127,7 @@ def sequence_events(
     order: Sequence[Column],
     gap_us: int | None,
     carry: Sequence[str] = (),
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Each event with its burst and 0-based position in the burst.
 
@@ -135,6 +138,14 @@ def sequence_events(
 
     The events are shuffled once on (key, slice); the slice summaries and the
     per-event ranking both read that one shuffle.
+
+    ``seed`` continues bursts left open by earlier input (a stream's previous
+    micro-batches): one row per key with ``_seed_n`` (events already in its
+    open burst), ``_seed_clock`` (clock of its last event, in µs) and
+    ``_seed_last`` (a struct like the slices' ``last``: the order values and
+    ``carry`` columns of that event).  Seeded bursts keep counting positions
+    from ``_seed_n`` and compare their first new event with ``_seed_last``.
+    Later events must not precede a key's seed in ``order``.
     """
     width = gap_us if gap_us is not None else RANK_SLICE_MICROS
     ordered = events.withColumn("_clock", clock_us).withColumn(
@@ -150,9 +161,22 @@ def sequence_events(
         F.max("_clock").alias("hi"),
         F.max(F.struct(*order_cols, *[F.col(c) for c in carry])).alias("last"),
     )
-    meta = number_bursts(slices, key, gap_us).select(
-        key, "_slice", "burst", "offset", "burst_n", "prev_last"
-    )
+    if seed is not None:
+        slices = slices.withColumn("_rank", F.lit(1)).unionByName(
+            seed.select(
+                key,
+                _slice_of(F.col("_seed_clock"), width).alias("_slice"),
+                F.col("_seed_n").cast("long").alias("n"),
+                F.col("_seed_clock").alias("lo"),
+                F.col("_seed_clock").alias("hi"),
+                F.col("_seed_last").alias("last"),
+                F.lit(0).alias("_rank"),
+            )
+        )
+    numbered = number_bursts(slices, key, gap_us)
+    if seed is not None:
+        numbered = numbered.where(F.col("_rank") == 1)
+    meta = numbered.select(key, "_slice", "burst", "offset", "burst_n", "prev_last")
     joined = spread.join(meta, [key, "_slice"])
     in_slice = Window.partitionBy(key, "_slice").orderBy(*order_cols)
     rn = F.row_number().over(in_slice)
