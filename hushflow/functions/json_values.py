@@ -17,7 +17,7 @@ the validator wants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Prefix marking a non-finite number literal while it travels as a JSON string.
@@ -27,9 +27,6 @@ NON_FINITE_SENTINEL = "\u0000nonfinite:"
 # ',', ']' or '}'.  Group 1 keeps the leading punctuation.
 _NON_FINITE_TOKEN = r"([\[:,]\s*)(-?Infinity|NaN)(?=\s*[,\]}])"
 
-_JSON_SPACE = "[ \\t\\n\\r]*"
-
-
 def with_sentinels(text: Column) -> Column:
     """Swap non-finite number literals for sentinel strings that any JSON parser accepts."""
     return F.regexp_replace(text, _NON_FINITE_TOKEN, '$1"\\\\u0000nonfinite:$2"')
@@ -40,21 +37,46 @@ def parse_json_text(text: Column) -> Column:
 
     SQL NULL text gives NULL as well; callers tell the two apart with
     ``text.isNull()``.  The JSON literal ``null`` parses to a variant null.
+    Pass a column reference: the text is read several times.  Prefer
+    :func:`with_parsed_json` in DataFrame code, which computes every piece once.
     """
-    first = F.try_parse_json(text)
+    ends = _container_ends(text)
+    return F.when(_balanced(ends), _parsed(text))
+
+
+def _container_ends(text: Column) -> Column:
+    """First and last non-blank characters of the text, as a two-character string."""
+    blank = F.lit(" \t\n\r")
+    return F.concat(F.substring(F.ltrim(text, blank), 1, 1),
+                    F.substring(F.rtrim(text, blank), -1, 1))
+
+
+def _balanced(ends: Column) -> Column:
+    # Containers must end where they close; anything after them is garbage.
+    opener = F.substring(ends, 1, 1)
+    return ~opener.isin("{", "[") | ends.isin("{}", "[]")
+
+
+def _parsed(text: Column) -> Column:
     retry = F.when(
-        text.rlike("NaN|Infinity"), F.try_parse_json(with_sentinels(text))
+        text.contains("NaN") | text.contains("Infinity"),
+        F.try_parse_json(with_sentinels(text)),
     )
-    value = F.coalesce(first, retry)
-    opener = F.regexp_extract(text, "^" + _JSON_SPACE + "([\\[{])", 1)
-    closer = F.regexp_extract(text, "([\\]}])" + _JSON_SPACE + "$", 1)
-    # Containers must end where they close; anything after them is garbage.
-    balanced = (
-        (opener == "")
-        | ((opener == "{") & (closer == "}"))
-        | ((opener == "[") & (closer == "]"))
+    return F.coalesce(F.try_parse_json(text), retry)
+
+
+def with_parsed_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the JSON text in ``text_col`` parsed into a VARIANT.
+
+    NULL when the text is not one JSON value (or is SQL NULL).
+    """
+    ends = f"_{out_col}_ends"
+    text = F.col(text_col)
+    return (
+        df.withColumn(ends, _container_ends(text))
+        .withColumn(out_col, F.when(_balanced(F.col(ends)), _parsed(text)))
+        .drop(ends)
     )
-    return F.when(balanced, value)
 
 
 # JSON kind of each VARIANT type name (the first word of ``schema_of_variant``).

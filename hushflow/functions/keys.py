@@ -17,25 +17,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hushflow.functions.json_values import json_kind, restore_non_finite
+from hushflow.functions.json_values import NON_FINITE_SENTINEL, json_kind, restore_non_finite
 
 # Characters trimmed from both ends of a key: every code point that Unicode
 # treats as white space, including no-break (U+00A0) and ideographic (U+3000)
 # spaces and the four ASCII information separators U+001C..U+001F.
 KEY_WHITESPACE = (
-    "\\x{9}\\x{A}\\x{B}\\x{C}\\x{D}\\x{1C}\\x{1D}\\x{1E}\\x{1F}\\x{20}\\x{85}\\x{A0}"
-    "\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}"
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_TRIM = f"^[{KEY_WHITESPACE}]+|[{KEY_WHITESPACE}]+$"
-
 # How the three non-finite number literals print as text.
 _NON_FINITE_TEXT = {"NaN": "nan", "Infinity": "inf", "-Infinity": "-inf"}
 
 
 def strip_key_whitespace(text: Column) -> Column:
     """Remove leading and trailing Unicode whitespace."""
-    return F.regexp_replace(text, _TRIM, "")
+    return F.trim(text, F.lit(KEY_WHITESPACE))
 
 
 def with_key(df: DataFrame, value_col: str, out_col: str,
@@ -53,7 +52,9 @@ def with_key(df: DataFrame, value_col: str, out_col: str,
     staged = df.withColumn(kind, json_kind(value)).withColumn(
         text, F.try_variant_get(value, "$", "string")
     ).withColumn(
-        special, F.regexp_extract(F.col(text), "^\u0000nonfinite:(.*)$", 1)
+        special,
+        F.when(F.col(text).startswith(NON_FINITE_SENTINEL),
+               F.substring(F.col(text), len(NON_FINITE_SENTINEL) + 1, 16)).otherwise(F.lit("")),
     )
     non_finite = F.col(special)
     string_key = F.when(non_finite == "", F.nullif(strip_key_whitespace(F.col(text)), F.lit("")))

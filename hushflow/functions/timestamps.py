@@ -44,7 +44,8 @@ _MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
 def _iso_parts(text: Column) -> Column:
     """The ISO fields of valid text as an 8-element string array; NULL otherwise."""
     canonical = F.regexp_replace(text, ISO_8601, "$1|$3|$4|$5|$7|$8|$9|$10")
-    return F.when(text.rlike(ISO_8601), F.split(canonical, r"\|"))
+    # The grammar is anchored and has no '|', so the text changed exactly when it matched.
+    return F.when(canonical != text, F.split(canonical, r"\|"))
 
 
 def _int_part(parts: Column, index: int) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hushflow.functions.json_values import (
     field,
     json_kind,
-    parse_json_text,
+    with_parsed_json,
     python_type_name,
     value_to_json,
 )
@@ -135,7 +135,7 @@ def label_messages(df: DataFrame, text_col: str = "raw", keep_value: bool = Fals
     as ``value``.
     """
     text = F.col(text_col)
-    parsed = df.withColumn("value", parse_json_text(text))
+    parsed = with_parsed_json(df, text_col, "value")
     fields = _events_view(
         message_fields(parsed, "value", text_col, F.get_json_object(text, "$.id"))
     )
