@@ -49,9 +49,10 @@ def with_key(df: DataFrame, value_col: str, out_col: str,
     kind = f"_{out_col}_kind"
     text = f"_{out_col}_text"
     special = f"_{out_col}_special"
-    staged = df.withColumn(kind, json_kind(value)).withColumn(
-        text, F.try_variant_get(value, "$", "string")
-    ).withColumn(
+    staged = df.withColumns({
+        kind: json_kind(value),
+        text: F.try_variant_get(value, "$", "string"),
+    }).withColumn(
         special,
         F.when(F.col(text).startswith(NON_FINITE_SENTINEL),
                F.substring(F.col(text), len(NON_FINITE_SENTINEL) + 1, 16)).otherwise(F.lit("")),

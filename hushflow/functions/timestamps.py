@@ -117,11 +117,10 @@ def with_json_timestamp(df: DataFrame, value_col: str, out_col: str) -> DataFram
     text = f"_{out_col}_text"
     number = f"_{out_col}_number"
     parts = f"_{out_col}_parts"
-    staged = df.withColumn(kind, json_kind(value)).withColumn(
-        text, F.when(F.col(kind) == "string", F.try_variant_get(value, "$", "string"))
-    ).withColumn(
-        number, F.when(F.col(kind) == "number", F.try_variant_get(value, "$", "double"))
-    ).withColumn(parts, _iso_parts(F.col(text)))
+    staged = df.withColumn(kind, json_kind(value)).withColumns({
+        text: F.when(F.col(kind) == "string", F.try_variant_get(value, "$", "string")),
+        number: F.when(F.col(kind) == "number", F.try_variant_get(value, "$", "double")),
+    }).withColumn(parts, _iso_parts(F.col(text)))
     return staged.withColumn(
         out_col,
         F.coalesce(_timestamp_from_parts(F.col(parts)),

@@ -80,8 +80,9 @@ def message_fields(df: DataFrame, value_col: str, text_col: str | None,
         F.col("_payload_value").isNotNull().alias("has_payload"),
         json_kind(F.col("_payload_value")).alias("_payload_kind"),
         value_to_json(F.col("_payload_value")).alias("payload_json"),
-    ).withColumn("payload_is_object",
-                 F.coalesce(F.col("_payload_kind") == "object", F.lit(False)))
+        F.coalesce(json_kind(F.col("_payload_value")) == "object", F.lit(False))
+        .alias("payload_is_object"),
+    )
     staged = with_key(staged, "_id_value", "key", raw_key_text)
     staged = with_json_timestamp(staged, "_ts_value", "event_ts")
     c = F.col
@@ -121,9 +122,11 @@ def message_fields(df: DataFrame, value_col: str, text_col: str | None,
 
 def _events_view(fields: DataFrame) -> DataFrame:
     clean = F.col("error_code").isNull()
-    return fields.withColumn("id", F.when(clean, F.col("key"))).withColumn(
-        "ts", F.when(clean, F.col("event_ts"))
-    ).withColumn("payload", F.when(clean, F.col("payload_json")))
+    return fields.withColumns({
+        "id": F.when(clean, F.col("key")),
+        "ts": F.when(clean, F.col("event_ts")),
+        "payload": F.when(clean, F.col("payload_json")),
+    })
 
 
 def label_messages(df: DataFrame, text_col: str = "raw", keep_value: bool = False) -> DataFrame:
@@ -153,9 +156,7 @@ def label_values(df: DataFrame, value_col: str, text_col: str | None = None) ->
 
 def clean_events(labelled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The clean rows of a labelled frame as events: ``id, ts, payload`` plus ``keep``."""
-    return keep_if(labelled, F.col("error_code").isNull()).select(
-        *keep, "id", "ts", "payload"
-    )
+    return keep_if(labelled, F.col("error_code").isNull(), [*keep, "id", "ts", "payload"])
 
 
 def quarantine(
@@ -166,10 +167,7 @@ def quarantine(
 ) -> DataFrame:
     """Rejected rows with their original text, error code, message and rejection time."""
     when = rejected_at if rejected_at is not None else F.current_timestamp()
-    return keep_if(labelled, F.col("error_code").isNotNull()).select(
-        *keep,
-        F.col(text_col).alias("event_data"),
-        "error_code",
-        "error",
-        when.alias("rejected_at"),
-    )
+    return keep_if(
+        labelled, F.col("error_code").isNotNull(),
+        [*keep, F.col(text_col).alias("event_data"), "error_code", "error"],
+    ).withColumn("rejected_at", when)

@@ -54,29 +54,24 @@ def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grouping key of every object message that has an ``id`` (NULL when empty)."""
     lab = labelled_feed(feed(spark, data_dir))
-    return keep_if(lab, F.col("json_ok") & F.col("is_object") & F.col("has_id")).select(
-        "feed_offset", F.col("key").alias("id")
-    )
+    return keep_if(lab, F.col("json_ok") & F.col("is_object") & F.col("has_id"),
+                   ["feed_offset", F.col("key").alias("id")])
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC instant of every object message that has a ``timestamp`` (NULL when invalid)."""
     lab = labelled_feed(feed(spark, data_dir))
-    return keep_if(
-        lab, F.col("json_ok") & F.col("is_object") & F.col("has_timestamp")
-    ).select("feed_offset", F.col("event_ts").alias("ts"))
+    return keep_if(lab, F.col("json_ok") & F.col("is_object") & F.col("has_timestamp"),
+                   ["feed_offset", F.col("event_ts").alias("ts")])
 
 
 def quarantine_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected feed messages with original text, error code, message and rejection time."""
     lab = labelled_feed(feed(spark, data_dir))
-    return keep_if(lab, F.col("error_code").isNotNull()).select(
-        "feed_offset",
-        F.col("raw").alias("event_data"),
-        "error_code",
-        "error",
-        F.current_timestamp().alias("rejected_at"),
-    )
+    return keep_if(
+        lab, F.col("error_code").isNotNull(),
+        ["feed_offset", F.col("raw").alias("event_data"), "error_code", "error"],
+    ).withColumn("rejected_at", F.current_timestamp())
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,8 @@ def files(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean file events: ``file_id, position, id, ts, payload``."""
     lab = labelled_elements(files(spark, data_dir))
-    return keep_if(lab, F.col("error_code").isNull()).select(
-        "file_id", "position", "id", "ts", "payload"
-    )
+    return keep_if(lab, F.col("error_code").isNull(),
+                   ["file_id", "position", "id", "ts", "payload"])
 
 
 def read_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +46,10 @@ def validate_file_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_file_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected elements of readable files with text, error code, message and time."""
     lab = labelled_elements(files(spark, data_dir))
-    return keep_if(lab, F.col("error_code").isNotNull()).select(
-        "file_id",
-        "position",
-        F.col("element").alias("event_data"),
-        "error_code",
-        "error",
-        F.current_timestamp().alias("rejected_at"),
-    )
+    return keep_if(
+        lab, F.col("error_code").isNotNull(),
+        ["file_id", "position", F.col("element").alias("event_data"), "error_code", "error"],
+    ).withColumn("rejected_at", F.current_timestamp())
 
 
 def ingest_summary_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +78,8 @@ def rejection_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(~F.col("readable"), F.lit("unreadable_file"))
         .when(F.col("position").isNotNull(), F.col("error_code")).alias("error_code"),
     )
-    rejected = keep_if(feed_codes.unionByName(file_codes), F.col("error_code").isNotNull())
+    rejected = keep_if(feed_codes.unionByName(file_codes), F.col("error_code").isNotNull(),
+                       ["source", "error_code"])
     return rejected.groupBy("source", "error_code").agg(F.count(F.lit(1)).alias("rejected"))
 
 

@@ -43,12 +43,13 @@ def landed_batch(root: str):
         spark = batch.sparkSession
         labelled = labelled_elements(batch).persist()
         try:
-            rejects = keep_if(labelled, F.col("error_code").isNotNull()).select(
-                "file_id", "position", F.col("element").alias("event_data"),
-                "error_code", "error", F.current_timestamp().alias("rejected_at"),
-            )
+            rejects = keep_if(
+                labelled, F.col("error_code").isNotNull(),
+                ["file_id", "position", F.col("element").alias("event_data"), "error_code", "error"],
+            ).withColumn("rejected_at", F.current_timestamp())
             write_batch(rejects, root, "quarantine", batch_id)
-            clean = keep_if(labelled, F.col("error_code").isNull())
+            clean = keep_if(labelled, F.col("error_code").isNull(),
+                            ["id", "ts", "file_id", "position", "payload", "landed_at"])
             fresh = clean.groupBy("id").agg(
                 F.min("ts").alias("first_event_timestamp"),
                 F.max("ts").alias("last_event_timestamp"),
