@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 
 import brute_force as B
 from conftest import BASE
-from hushflow.streaming import debounce, event_time
+from hushflow.streaming import debounce, event_time, wall_clock
 from hushflow.streaming.common import run_to_end
 
 UTC = timezone.utc
@@ -104,3 +104,23 @@ def test_event_time_stream_drops_late_and_matches_batch(spark):
     assert counters.records_emitted == len(expected)
     dropped = {r.feed_offset for r in event_time.dropped_events(spark, root).collect()}
     assert dropped == set(late)
+
+
+def test_wall_clock_debounce_closes_quiet_keys(spark):
+    rows = made_up_feed(n=120, seed=13)
+    src = tempfile.mkdtemp(prefix="feed-")
+    root = tempfile.mkdtemp(prefix="wall-")
+    write_split(rows, src, 2)
+    out = wall_clock.run_wall_clock_debounce(spark, src, root, gap_seconds=1.0, max_events=5,
+                                             trigger_seconds=0.5, timeout_seconds=120)
+    events = clean(rows)
+    records = out.collect()
+    assert sum(r.total_events for r in records) == len(events)
+    assert max(r.total_events for r in records) <= 5
+    per_key = {}
+    for e in events:
+        per_key[e["id"]] = per_key.get(e["id"], 0) + 1
+    got = {}
+    for r in records:
+        got[r.id] = got.get(r.id, 0) + r.total_events
+    assert got == per_key
