@@ -18,6 +18,7 @@ from hushflow.operators import conflate as C
 from hushflow.operators.anomalies import anomalies_per_key as _anomalies_per_key
 from hushflow.operators.lateness import late_events
 from hushflow.operators.rows import keep_if
+from hushflow.plans.staging import written
 from hushflow.operators.summaries import (
     burst_count_by_gap as _burst_count_by_gap,
     bursts_per_key as _bursts_per_key,
@@ -46,6 +47,11 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_events(feed(spark, data_dir))
 
 
+def written_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean feed events written once as a table, for jobs that read them twice."""
+    return written(events(spark, data_dir), "feed-events")
+
+
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed message with the first validation rule it breaks (NULL when clean)."""
     return labelled_feed(feed(spark, data_dir)).select("feed_offset", "error_code")
@@ -107,7 +113,7 @@ def conflate_arrivals(spark: SparkSession, data_dir: str, gap_seconds: float = 3
 def conflate_capped(spark: SparkSession, data_dir: str, gap_seconds: float = 30.0,
                     max_events: int = 10_000) -> DataFrame:
     """Event-time burst records cut into chunks of at most 10,000 events."""
-    out = C.conflate_capped(events(spark, data_dir), gap_seconds, max_events,
+    out = C.conflate_capped(written_events(spark, data_dir), gap_seconds, max_events,
                             seq=SEQ, first_seq=SEQ)
     return out.withColumnRenamed(f"first_{SEQ}", "first_offset")
 
@@ -124,7 +130,7 @@ def bursts_per_key(spark: SparkSession, data_dir: str, gap_seconds: float = 30.0
 
 
 def _arrival_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.sequence_arrivals(events(spark, data_dir), seq=SEQ)
+    return C.sequence_arrivals(written_events(spark, data_dir), seq=SEQ)
 
 
 def flag_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,29 +152,29 @@ def anomalies_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_live_engine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live debouncer replayed over the feed log: one record per capped arrival chunk."""
-    return C.replay_engine(events(spark, data_dir), seq=SEQ).select(
+    return C.replay_engine(written_events(spark, data_dir), seq=SEQ).select(
         *C.RECORD_COLUMNS, "first_received_at", "skewed_events", "out_of_order_events"
     )
 
 
 def open_bursts(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
     """Keys whose live burst is still open at ``as_of``."""
-    return C.open_bursts(events(spark, data_dir), as_of, seq=SEQ)
+    return C.open_bursts(written_events(spark, data_dir), as_of, seq=SEQ)
 
 
 def flush_bursts(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
     """Partial records of every burst open at ``as_of``, as a shutdown emits them."""
-    return C.flush_bursts(events(spark, data_dir), as_of, seq=SEQ)
+    return C.flush_bursts(written_events(spark, data_dir), as_of, seq=SEQ)
 
 
 def conflation_summary(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
     """The live engine's counters at ``as_of``."""
-    return C.conflation_summary(events(spark, data_dir), as_of, seq=SEQ)
+    return C.conflation_summary(written_events(spark, data_dir), as_of, seq=SEQ)
 
 
 def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event's rank among its key's events in ``(ts, feed_offset)`` order."""
-    return C.order_events(events(spark, data_dir), seq=SEQ).select(
+    return C.order_events(written_events(spark, data_dir), seq=SEQ).select(
         "feed_offset", "id", "ts", "event_rank"
     )
 
@@ -176,7 +182,7 @@ def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_dropped(spark: SparkSession, data_dir: str,
                       lateness_seconds: float = LATENESS_SECONDS) -> DataFrame:
     """Clean events more than the lateness allowance behind the greatest earlier timestamp."""
-    return late_events(events(spark, data_dir), lateness_seconds, seq=SEQ).where(
+    return late_events(written_events(spark, data_dir), lateness_seconds, seq=SEQ).where(
         "late"
     ).select("feed_offset", "id", "ts", "received_at", "max_ts_before", "behind_us")
 
