@@ -23,6 +23,7 @@ from hushflow.operators.summaries import (
     burst_count_by_gap as _burst_count_by_gap,
     bursts_per_key as _bursts_per_key,
     daily_ingest_metrics,
+    burst_size_profile as _burst_size_profile,
     ingest_summary as _ingest_summary,
     key_variants as _key_variants,
 )
@@ -193,3 +194,8 @@ def event_time_bursts_on_time(spark: SparkSession, data_dir: str,
     """Event-time burst records over the clean events that are not late."""
     on_time = late_events(events(spark, data_dir), lateness_seconds, seq=SEQ).where(~F.col("late"))
     return C.conflate_bursts(on_time, gap_seconds, seq=SEQ)
+
+
+def burst_size_profile(spark: SparkSession, data_dir: str, gap_seconds: float = 30.0) -> DataFrame:
+    """Size and duration quantiles of the feed's event-time bursts, to choose caps and gaps."""
+    return _burst_size_profile(conflate_bursts(spark, data_dir, gap_seconds), gap_seconds)

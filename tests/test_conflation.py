@@ -194,3 +194,29 @@ def test_feed_to_events_end_to_end(spark):
     events = feed_events(feed_frame(spark, raws))
     rec = C.conflate_by_key(events, at(100), seq="feed_offset").first()
     assert rec.total_events == 2 and json.loads(rec.final_payload) == {"x": 2}
+
+
+def test_hot_key_is_spread_over_many_tasks(spark):
+    # One key holds most of the events: it must not land in a single task.
+    rows = [("hot", BASE + timedelta(seconds=7 * i), i, "{}", BASE + timedelta(seconds=7 * i))
+            for i in range(3000)]
+    rows += [(f"k{i}", BASE + timedelta(seconds=i), 10_000 + i, "{}", BASE) for i in range(50)]
+    # Keep small shuffle partitions apart so the partitioning itself is checked.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        seqd = C.sequence_arrivals(spark.createDataFrame(rows, EVENT_SCHEMA), max_events=None)
+        hot = seqd.where("id = 'hot'").select("pos", F.spark_partition_id().alias("p"))
+        assert hot.select("p").distinct().count() > 1
+        assert hot.agg(F.max("pos")).first()[0] == 2999
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_burst_size_profile_counts_everything(spark):
+    from hushflow.operators.summaries import burst_size_profile
+    df = as_frame(spark, random_feed(9))
+    bursts = C.conflate_bursts(df, 30)
+    row = burst_size_profile(bursts, 30).first()
+    assert row.bursts == bursts.count() and row.events == df.count()
+    assert row.size_max == bursts.agg(F.max("total_events")).first()[0]
+    assert row.size_p50_p90_p99 == sorted(row.size_p50_p90_p99)
