@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from hushflow.operators.bursts import (
     bursts_from_slices,
     chunked,
+    number_bursts,
     seconds_to_micros,
     sequence_events,
     slice_summaries,
@@ -198,28 +199,48 @@ def conflate_capped(
     at the next chunk's first timestamp; any other chunk at its last timestamp
     plus the gap.  ``first_seq`` names a column to report for each chunk's
     first event (as ``first_<name>``).
+
+    Bursts within the cap come straight from slice summaries.  Only the events
+    of longer bursts are ranked, so the per-event pass touches the rare long
+    bursts alone; ``events`` is read twice, so pass a stored table.
     """
     gap_us = seconds_to_micros(gap_seconds)
     ts_us = F.unix_micros(F.col(ts))
     seq_cols = _seq_cols(seq)
-    first_name = first_seq if first_seq is not None else None
     staged = events.withColumn("_ts", F.col(ts)).withColumn("_payload", F.col(payload))
-    if first_name:
-        staged = staged.withColumn("_first_seq", F.col(first_name))
-    seqd = sequence_events(staged, key, ts_us, [ts_us, *seq_cols], gap_us)
+    staged = staged.withColumn("_first_seq", F.col(first_seq) if first_seq else F.lit(None))
+    slices = slice_summaries(staged, key, ts_us, [ts_us, *seq_cols], gap_us,
+                             first_fields=("_first_seq",), last_fields=("_payload",))
+    numbered = number_bursts(slices, key, gap_us)
+    within = numbered.where(F.col("burst_n") <= max_events).groupBy(key, "burst").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").cast("long").alias("n"),
+        F.min("first").alias("first"), F.max("last").alias("last"),
+    ).select(
+        F.col(key).alias("id"),
+        _micros_to_ts(F.col("lo")).alias("first_event_timestamp"),
+        _micros_to_ts(F.col("hi")).alias("last_event_timestamp"),
+        F.col("n").alias("total_events"),
+        F.col("last._payload").alias("final_payload"),
+        _micros_to_ts(F.col("hi") + gap_us).alias("conflation_timestamp"),
+        F.col("first._first_seq").alias("_first_seq"),
+    )
+    long_slices = numbered.where(F.col("burst_n") > max_events).select(key, "_slice")
+    long_events = staged.withColumn("_slice", F.floor(ts_us / F.lit(gap_us)).cast("long")).join(
+        long_slices, [key, "_slice"], "left_semi"
+    ).drop("_slice")
+    seqd = sequence_events(long_events, key, ts_us, [ts_us, *seq_cols], gap_us)
     marked = with_close_markers(chunked(seqd, max_events), key, "_ts")
-    order = F.struct(F.unix_micros("_ts").alias("a"), *[c.alias(f"s{i}") for i, c in enumerate(seq_cols)])
+    order = F.struct(F.unix_micros("_ts").alias("a"),
+                     *[c.alias(f"s{i}") for i, c in enumerate(seq_cols)])
     ev = F.col("_is_event") == 1
-    first_fields = [F.col("_ts")] + ([F.col("_first_seq")] if first_name else [])
-    records = marked.groupBy(key, "burst", "chunk").agg(
+    cut = marked.groupBy(key, "burst", "chunk").agg(
         F.min(F.when(ev, F.col("_ts"))).alias("first_event_timestamp"),
         F.max(F.when(ev, F.col("_ts"))).alias("last_event_timestamp"),
         F.sum("_is_event").cast("long").alias("total_events"),
         F.max(F.when(ev, F.struct(order.alias("o"), F.col("_payload").alias("p")))).alias("_last"),
-        F.min(F.when(ev, F.struct(order.alias("o"), *first_fields))).alias("_first"),
+        F.min(F.when(ev, F.struct(order.alias("o"), F.col("_first_seq").alias("f")))).alias("_first"),
         F.max("_close").alias("_close"),
-    )
-    cols = [
+    ).select(
         F.col(key).alias("id"),
         "first_event_timestamp",
         "last_event_timestamp",
@@ -229,10 +250,12 @@ def conflate_capped(
             F.col("_close"),
             _micros_to_ts(F.unix_micros("last_event_timestamp") + gap_us),
         ).alias("conflation_timestamp"),
-    ]
-    if first_name:
-        cols.append(F.col("_first._first_seq").alias(f"first_{first_name}"))
-    return records.select(*cols)
+        F.col("_first.f").alias("_first_seq"),
+    )
+    records = within.unionByName(cut)
+    if first_seq:
+        return records.withColumnRenamed("_first_seq", f"first_{first_seq}")
+    return records.drop("_first_seq")
 
 
 def sequence_arrivals(
