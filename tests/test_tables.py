@@ -4,7 +4,6 @@ Runs on the small ``odd`` tables (nulls, repeated rows and keys) and on the
 smallest scale factor, both under ``$TEST_DATA_DIR``.
 """
 
-import json
 import os
 from datetime import timedelta, timezone
 
