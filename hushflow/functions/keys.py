@@ -37,26 +37,15 @@ def strip_key_whitespace(text: Column) -> Column:
     return F.trim(text, F.lit(KEY_WHITESPACE))
 
 
-def with_key(df: DataFrame, value_col: str, out_col: str,
-             raw_key_text: Column | None = None) -> DataFrame:
-    """Add ``out_col``: the normalised key of the JSON id in VARIANT ``value_col``.
+def key_stages(value_col: str, out_col: str,
+               raw_key_text: Column | None = None) -> list[dict[str, Column]]:
+    """The staged columns that compute ``out_col`` from the JSON id in ``value_col``.
 
-    NULL when the id is empty (or absent).  ``raw_key_text`` optionally gives
-    the id's JSON text as written, used to keep the producer's key order for
-    array and object keys.  Staged so each intermediate is computed once.
+    Each dict is one projection; later dicts may use columns of earlier ones.
+    Helper columns are named ``_<out_col>_*``.
     """
     value = F.col(value_col)
-    kind = f"_{out_col}_kind"
-    text = f"_{out_col}_text"
-    special = f"_{out_col}_special"
-    staged = df.withColumns({
-        kind: json_kind(value),
-        text: F.try_variant_get(value, "$", "string"),
-    }).withColumn(
-        special,
-        F.when(F.col(text).startswith(NON_FINITE_SENTINEL),
-               F.substring(F.col(text), len(NON_FINITE_SENTINEL) + 1, 16)).otherwise(F.lit("")),
-    )
+    kind, text, special = (f"_{out_col}_kind", f"_{out_col}_text", f"_{out_col}_special")
     non_finite = F.col(special)
     string_key = F.when(non_finite == "", F.nullif(strip_key_whitespace(F.col(text)), F.lit("")))
     for literal, printed in _NON_FINITE_TEXT.items():
@@ -74,7 +63,26 @@ def with_key(df: DataFrame, value_col: str, out_col: str,
         .when(k.isin("array", "object"),
               F.when(~F.to_json(value).isin("[]", "{}"), restore_non_finite(container)))
     )
-    return staged.withColumn(out_col, key).drop(kind, text, special)
+    return [
+        {kind: json_kind(value), text: F.try_variant_get(value, "$", "string")},
+        {special: F.when(F.col(text).startswith(NON_FINITE_SENTINEL),
+                         F.substring(F.col(text), len(NON_FINITE_SENTINEL) + 1, 16))
+                  .otherwise(F.lit(""))},
+        {out_col: key},
+    ]
+
+
+def with_key(df: DataFrame, value_col: str, out_col: str,
+             raw_key_text: Column | None = None) -> DataFrame:
+    """Add ``out_col``: the normalised key of the JSON id in VARIANT ``value_col``.
+
+    NULL when the id is empty (or absent).  ``raw_key_text`` optionally gives
+    the id's JSON text as written, used to keep the producer's key order for
+    array and object keys.  Staged so each intermediate is computed once.
+    """
+    for stage in key_stages(value_col, out_col, raw_key_text):
+        df = df.withColumns(stage)
+    return df.drop(*[f"_{out_col}_{h}" for h in ("kind", "text", "special")])
 
 
 def key_spelling(value: Column) -> Column:

@@ -106,26 +106,32 @@ def with_iso_timestamp(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     )
 
 
+def json_timestamp_stages(value_col: str, out_col: str) -> list[dict[str, Column]]:
+    """The staged columns that compute ``out_col`` from the JSON timestamp in ``value_col``.
+
+    Each dict is one projection; helper columns are named ``_<out_col>_*``.
+    """
+    value = F.col(value_col)
+    kind, text, number, parts = (f"_{out_col}_{h}" for h in ("kind", "text", "number", "parts"))
+    return [
+        {kind: json_kind(value)},
+        {text: F.when(F.col(kind) == "string", F.try_variant_get(value, "$", "string")),
+         number: F.when(F.col(kind) == "number", F.try_variant_get(value, "$", "double"))},
+        {parts: _iso_parts(F.col(text))},
+        {out_col: F.coalesce(_timestamp_from_parts(F.col(parts)),
+                             epoch_seconds_to_timestamp(F.col(number)))},
+    ]
+
+
 def with_json_timestamp(df: DataFrame, value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the JSON timestamp in VARIANT ``value_col`` as an instant.
 
     Strings are read as ISO 8601 and numbers as epoch seconds; any other JSON
     type, and any invalid value, gives NULL.
     """
-    value = F.col(value_col)
-    kind = f"_{out_col}_kind"
-    text = f"_{out_col}_text"
-    number = f"_{out_col}_number"
-    parts = f"_{out_col}_parts"
-    staged = df.withColumn(kind, json_kind(value)).withColumns({
-        text: F.when(F.col(kind) == "string", F.try_variant_get(value, "$", "string")),
-        number: F.when(F.col(kind) == "number", F.try_variant_get(value, "$", "double")),
-    }).withColumn(parts, _iso_parts(F.col(text)))
-    return staged.withColumn(
-        out_col,
-        F.coalesce(_timestamp_from_parts(F.col(parts)),
-                   epoch_seconds_to_timestamp(F.col(number))),
-    ).drop(kind, text, number, parts)
+    for stage in json_timestamp_stages(value_col, out_col):
+        df = df.withColumns(stage)
+    return df.drop(*[f"_{out_col}_{h}" for h in ("kind", "text", "number", "parts")])
 
 
 def iso_utc_text(ts: Column) -> Column:

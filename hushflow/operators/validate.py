@@ -31,8 +31,8 @@ from hushflow.functions.json_values import (
     python_type_name,
     value_to_json,
 )
-from hushflow.functions.keys import with_key
-from hushflow.functions.timestamps import with_json_timestamp
+from hushflow.functions.keys import key_stages
+from hushflow.functions.timestamps import json_timestamp_stages
 from hushflow.operators.rows import keep_if
 
 # Error codes in rule order.
@@ -80,11 +80,19 @@ def message_fields(df: DataFrame, value_col: str, text_col: str | None,
         F.col("_payload_value").isNotNull().alias("has_payload"),
         json_kind(F.col("_payload_value")).alias("_payload_kind"),
         value_to_json(F.col("_payload_value")).alias("payload_json"),
-        F.coalesce(json_kind(F.col("_payload_value")) == "object", F.lit(False))
-        .alias("payload_is_object"),
     )
-    staged = with_key(staged, "_id_value", "key", raw_key_text)
-    staged = with_json_timestamp(staged, "_ts_value", "event_ts")
+    # Key and timestamp stages run side by side: one projection per step.
+    key_steps = key_stages("_id_value", "key", raw_key_text)
+    ts_steps = json_timestamp_stages("_ts_value", "event_ts")
+    for i in range(max(len(key_steps), len(ts_steps))):
+        merged = {}
+        if i == 0:
+            merged["payload_is_object"] = F.coalesce(F.col("_payload_kind") == "object",
+                                                     F.lit(False))
+        for steps in (key_steps, ts_steps):
+            if i < len(steps):
+                merged.update(steps[i])
+        staged = staged.withColumns(merged)
     c = F.col
     staged = staged.withColumn(
         "error_code",
@@ -117,7 +125,8 @@ def message_fields(df: DataFrame, value_col: str, text_col: str | None,
     )
     return staged.withColumn(
         "error", F.when(code.isNotNull(), F.concat(F.lit(ERROR_PREFIX), message))
-    ).drop("_kind", "_id_value", "_ts_value", "_payload_value", "_payload_kind")
+    ).drop("_kind", "_id_value", "_ts_value", "_payload_value", "_payload_kind",
+           *[c for c in staged.columns if c.startswith(("_key_", "_event_ts_"))])
 
 
 def _events_view(fields: DataFrame) -> DataFrame:
