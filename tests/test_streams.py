@@ -15,8 +15,9 @@ import pyarrow.parquet as pq
 
 import brute_force as B
 from conftest import BASE
-from hushflow.streaming import debounce, event_time, wall_clock
-from hushflow.streaming.common import run_to_end
+from hushflow.streaming import debounce, event_time, intake, landed, wall_clock
+from hushflow.streaming.common import read_batches, run_to_end
+
 
 UTC = timezone.utc
 
@@ -124,3 +125,53 @@ def test_wall_clock_debounce_closes_quiet_keys(spark):
     for r in records:
         got[r.id] = got.get(r.id, 0) + r.total_events
     assert got == per_key
+
+
+def test_intake_resumes_without_repeating(spark):
+    rows = made_up_feed(n=200, seed=14)
+    src = tempfile.mkdtemp(prefix="feed-")
+    root = tempfile.mkdtemp(prefix="intake-")
+    write_split(rows[:120], src, 2)
+    run_to_end(intake.start_intake(spark, src, root, max_files_per_trigger=1))
+    extra = tempfile.mkdtemp(prefix="feed-more-")
+    write_split(rows[120:], extra, 1)
+    for name in os.listdir(extra):
+        os.rename(os.path.join(extra, name), os.path.join(src, "event_feed-9" + name[-11:]))
+    run_to_end(intake.start_intake(spark, src, root, max_files_per_trigger=1))
+    events = read_batches(spark, root, "events", intake.EVENTS_SCHEMA).collect()
+    rejects = read_batches(spark, root, "quarantine", intake.QUARANTINE_SCHEMA).collect()
+    expected_rejects = {r["feed_offset"] for r in rows if B.validate(r["raw"])[0]}
+    assert sorted(r.feed_offset for r in events) == sorted(e["offset"] for e in clean(rows))
+    assert sorted(r.feed_offset for r in rejects) == sorted(expected_rejects)
+
+
+def test_landed_files_stream_equals_file_run(spark):
+    src = tempfile.mkdtemp(prefix="files-")
+    root = tempfile.mkdtemp(prefix="landed-")
+    schema = pa.schema([("file_id", pa.int64()), ("path", pa.string()),
+                        ("landed_at", pa.timestamp("us", tz="UTC")), ("body", pa.string())])
+    rows = made_up_feed(n=300, seed=15)
+    files = []
+    for i in range(6):
+        chunk = [r["raw"] for r in rows[i * 50:(i + 1) * 50]]
+        body = "[" + ", ".join(x for x in chunk if x.startswith("{") and x.endswith("}")) + "]"
+        files.append({"file_id": 500 + i, "path": f"landing/events/f{i}.json",
+                      "landed_at": BASE + timedelta(hours=i), "body": body})
+    for i in range(3):
+        part = pa.Table.from_pylist(files[i * 2:(i + 1) * 2], schema=schema)
+        path = os.path.join(src, f"event_files-{i}.parquet")
+        pq.write_table(part, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    run_to_end(landed.start_landed_files_stream(spark, src, root, max_files_per_trigger=1))
+    got = {r.id: (r.total_events, utc(r.first_event_timestamp), utc(r.last_event_timestamp),
+                  json.loads(r.final_payload))
+           for r in landed.current_records(spark, root).collect()}
+    events = []
+    for f in files:
+        for i, (element, repeats) in enumerate(B.file_elements(f["body"])):
+            code, key, ts, payload = B.validate_element(element, repeats)
+            if code is None:
+                events.append(dict(id=key, ts=ts, payload=payload, seq=(f["file_id"], i)))
+    expected = {k: (len(v), v[0]["ts"], v[-1]["ts"], v[-1]["payload"])
+                for k, v in B._by_key(events, lambda e: (e["ts"], e["seq"])).items()}
+    assert got == expected
