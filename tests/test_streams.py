@@ -175,3 +175,31 @@ def test_landed_files_stream_equals_file_run(spark):
     expected = {k: (len(v), v[0]["ts"], v[-1]["ts"], v[-1]["payload"])
                 for k, v in B._by_key(events, lambda e: (e["ts"], e["seq"])).items()}
     assert got == expected
+
+
+def test_debounce_puts_items_per_batch(spark):
+    rows = made_up_feed(n=150, seed=16)
+    src = tempfile.mkdtemp(prefix="feed-")
+    root = tempfile.mkdtemp(prefix="debounce-puts-")
+    target = tempfile.mkdtemp(prefix="puts-")
+    write_split(rows, src, 3)
+
+    class Recorder:
+        """A stand-in store client that appends each put to a file per process."""
+
+        def __init__(self, folder):
+            self.path = os.path.join(folder, f"puts-{os.getpid()}-{id(self)}.jsonl")
+
+        def put_item(self, TableName, Item):
+            with open(self.path, "a") as out:
+                out.write(json.dumps(Item) + "\n")
+
+    debounce.run_debounce(spark, src, root, max_files_per_trigger=1,
+                          on_records=debounce.put_items_sink(lambda: Recorder(target)))
+    items = []
+    for name in os.listdir(target):
+        with open(os.path.join(target, name)) as f:
+            items += [json.loads(line) for line in f]
+    records = debounce.emitted_records(spark, root).collect()
+    assert len(items) == len(records)
+    assert sum(int(i["total_events"]["N"]) for i in items) == len(clean(rows))
