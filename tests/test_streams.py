@@ -137,7 +137,12 @@ def test_intake_resumes_without_repeating(spark):
     write_split(rows[120:], extra, 1)
     for name in os.listdir(extra):
         os.rename(os.path.join(extra, name), os.path.join(src, "event_feed-9" + name[-11:]))
-    run_to_end(intake.start_intake(spark, src, root, max_files_per_trigger=1))
+    query = intake.start_intake(spark, src, root, max_files_per_trigger=1)
+    run_to_end(query)
+    observed = [p["observedMetrics"][intake.INTAKE_METRICS] for p in query.recentProgress
+                if intake.INTAKE_METRICS in (p.get("observedMetrics") or {})]
+    assert sum(m["messages"] for m in observed) == 80
+    assert sum(m["accepted"] for m in observed) == len(clean(rows[120:]))
     events = read_batches(spark, root, "events", intake.EVENTS_SCHEMA).collect()
     rejects = read_batches(spark, root, "quarantine", intake.QUARANTINE_SCHEMA).collect()
     expected_rejects = {r["feed_offset"] for r in rows if B.validate(r["raw"])[0]}
