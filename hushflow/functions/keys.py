@@ -53,11 +53,22 @@ def key_stages(value_col: str, out_col: str,
     container = F.to_json(value)
     if raw_key_text is not None:
         container = F.coalesce(raw_key_text, container)
+    number = F.try_variant_get(value, "$", "double")
+    # Numbers print as their decimal text.  VARIANT drops a float's trailing
+    # ".0", so where the id's JSON text shows a float, an integral value
+    # keeps it ("1.0"), as float-based producers print such keys.
+    number_text = F.col(text)
+    if raw_key_text is not None:
+        integral_float = (raw_key_text.rlike("[.eE]") & (number == F.floor(number))
+                          & (F.abs(number) < 1e16))
+        number_text = F.when(
+            integral_float,
+            F.concat(number.cast("decimal(38,0)").cast("string"), F.lit(".0")),
+        ).otherwise(F.col(text))
     k = F.col(kind)
     key = (
         F.when(k == "string", string_key)
-        .when(k == "number",
-              F.when(F.try_variant_get(value, "$", "double") != 0, F.col(text)))
+        .when(k == "number", F.when(number != 0, number_text))
         .when(k == "boolean",
               F.when(F.try_variant_get(value, "$", "boolean"), F.lit("True")))
         .when(k.isin("array", "object"),

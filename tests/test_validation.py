@@ -33,6 +33,9 @@ MESSAGES = [
     '{"id": null, "timestamp": "2025-01-01", "payload": {}}',
     '{"id": "\\u00a0x\\u3000", "timestamp": "2025-01-01", "payload": {}}',
     '{"id": "Ab", "timestamp": "2025-01-01", "payload": {}}',
+    '{"id": 1.0, "timestamp": "2025-01-01", "payload": {}}',
+    '{"id": -42.0, "timestamp": "2025-01-01", "payload": {}}',
+    '{"id": 7.50, "timestamp": "2025-01-01", "payload": {}}',
     '{"id": "u", "timestamp": true, "payload": {}}',
     '{"id": "u", "timestamp": "1704116585", "payload": {}}',
     '{"id": "u", "timestamp": 1704116585000, "payload": {}}',
