@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Labelled documents that rules are learned from, at most.
 SAMPLE_ROWS = 20_000
 #: Words of the learned word list, at most; each must be found in so many bad documents ...
-LIST_WORDS, LIST_MIN = 200, 15
+LIST_WORDS, LIST_MIN = 200, 8
 #: ... and so many times more often in bad documents than in good ones.
 LIST_ODDS = 20
 #: A rule must reject bad documents with this precision on the documents kept for pruning.
