@@ -254,8 +254,6 @@ def edge_spans(docs: DataFrame, edges: DataFrame, how: Repeats, crowd: int = CRO
     compared in one task up to ``crowd`` rows; beyond that every run is a row
     of its own, grouped by its hash.
     """
-    pieces = _pieces(docs, edges, how)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _by_gram(batches, 5_000):
             gram, run, doc, at = _runs(batch, how)
@@ -273,9 +271,9 @@ def edge_spans(docs: DataFrame, edges: DataFrame, how: Repeats, crowd: int = CRO
             yield _rows(GRAMS, gram, tb.signed(run), doc, at, pa.nulls(len(at), pa.int32()))
             yield _rows(GRAMS, tb.signed(tb.mix(owner)), np.zeros(len(owner), np.int64), owner, start, stop)
 
-    few = (pieces.where(F.col("crowd") <= crowd).repartition("gram").sortWithinPartitions("gram")
+    few = (_pieces(docs, edges.where(F.col("crowd") <= crowd), how).repartition("gram").sortWithinPartitions("gram")
            .mapInArrow(compare, SPANS))
-    many = (pieces.where(F.col("crowd") > crowd).mapInArrow(split, GRAMS)
+    many = (_pieces(docs, edges.where(F.col("crowd") > crowd), how).mapInArrow(split, GRAMS)
             .withColumn("later", _is_later(["gram", "context"], how.within)).where("later OR stop IS NOT NULL")
             .select("doc_id", "start", F.coalesce("stop", F.col("start") + how.length).cast("int").alias("stop")))
     return few.unionByName(many)

@@ -60,7 +60,9 @@ class SuffixArrays:
         kind = (F.when(F.col("later") | F.col("stop").isNotNull(), "span")
                 .when(~F.col("old"), "suffix").when(F.col("crowd") > 0, "edge"))
         path = f"{self.root}/scan-{len(self.scans)}"
-        (judged.withColumn("kind", kind).where("kind IS NOT NULL").drop("old")
+        # A settled span needs no key any more.
+        keys = {c: F.when(F.col("kind") != "span", F.col(c)) for c in ("gram", "context")}
+        (judged.withColumn("kind", kind).where("kind IS NOT NULL").drop("old").withColumns(keys)
          .write.partitionBy("kind").parquet(path))
         self.scans.append(path)
         self.levels.append((1, path))
