@@ -20,6 +20,9 @@ from hushflow.plans.staging import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Edges that one task joins; more are dealt to several tasks.
+EDGES_PER_TASK = 500_000
+
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parent: dict[int, int] = {}
@@ -43,14 +46,18 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"node": pa.array(part, pa.int64()), "root": pa.array([find(x) for x in part], pa.int64())})
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, share: int = EDGES_PER_TASK) -> DataFrame:
     """(node, root) for the edges (a, b): root is the smallest id of the component.
 
     A component's smallest node itself has no row.
     """
     while True:
-        ends = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
-        stars = written(ends.repartition("a").mapInArrow(_forest, "node long, root long").where("node <> root"), "components")
+        ends = written(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b"), "edges")
+        tasks = -(-ends.count() // share)
+        dealt = ends.repartition(tasks, "a") if tasks > 1 else ends.coalesce(1)
+        stars = written(dealt.mapInArrow(_forest, "node long, root long").where("node <> root"), "components")
+        if tasks <= 1:
+            return stars
         least = stars.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("last"))
         chained = least.join(least.select(F.col("node").alias("root")), "root", "left_semi")
         if least.where("root <> last").union(chained.select("node", "root", "last")).isEmpty():

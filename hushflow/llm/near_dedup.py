@@ -9,7 +9,8 @@ confirmed on the full sets.
 
 Equal sets are one node.  Within a band's bucket a node is first compared with
 one pivot; only nodes that end in different components are compared further,
-until no bucket holds an unchecked pair from two components.  A large group of
+with the pivots of all their buckets and then with every node of another
+component in their buckets.  A large group of
 near copies so costs a few comparisons per node instead of all pairs.
 """
 
@@ -34,8 +35,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PERCENT = 80
 #: Bands and slots per band: a pair at 80% is missed with a chance of about 1e-7.
 BANDS, SLOTS = 40, 5
-#: Rounds in which each node is compared with one pivot before all pairs left are compared.
-PIVOT_ROUNDS = 3
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,11 +140,12 @@ def _mixed(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
     return rows.join(more.select("bucket"), "bucket")
 
 
-def _pivot_pairs(rows: DataFrame, turn: int) -> DataFrame:
-    """One comparison for each node: with the first of its buckets' pivots."""
-    order = F.xxhash64("node", F.lit(turn))
-    pivots = rows.groupBy("bucket").agg(F.min(F.struct(order.alias("rank"), "node", "root", "size")).alias("pivot"))
+def _pivot_pairs(rows: DataFrame, every: bool) -> DataFrame:
+    """Each node with a pivot of its buckets in another component: the first one, or every one."""
+    pivots = rows.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(every)).alias("rank"), "node", "root")).alias("pivot"))
     met = rows.join(pivots, "bucket").where("root <> pivot.root")
+    if every:
+        return met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
     return met.groupBy("node").agg(F.min("pivot").alias("pivot")).select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
 
 
@@ -180,9 +180,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS,
     buckets = written(all_buckets.join(shared, "bucket"), "buckets")
     texts = written(docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
     roots = None
-    for turn in range(PIVOT_ROUNDS + 1):
+    for compared in ("first pivot", "every pivot", "all"):
         mixed = _mixed(buckets, roots)
-        pairs = _pivot_pairs(mixed, turn) if turn < PIVOT_ROUNDS else _cross_pairs(mixed, percent)
+        pairs = _cross_pairs(mixed, percent) if compared == "all" else _pivot_pairs(mixed, compared == "every pivot")
         links = confirmed(pairs, texts, percent)
         if roots is not None:
             links = links.union(roots.select("node", "root"))
