@@ -63,5 +63,7 @@ def components(edges: DataFrame, share: int = EDGES_PER_TASK) -> DataFrame:
         if least.where("root <> last").union(chained.select("node", "root", "last")).isEmpty():
             return stars
         split = stars.join(least.withColumnRenamed("root", "lowest").where("lowest <> last"), "node")
-        edges = (least.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        # A root that has a root of its own is skipped, which halves every chain.
+        above = least.select(F.col("node").alias("root"), F.col("root").alias("top"))
+        edges = (least.join(above, "root", "left").select(F.col("node").alias("a"), F.coalesce("top", "root").alias("b"))
                  .union(split.where("root <> lowest").select("root", "lowest")).distinct())
