@@ -8,8 +8,9 @@ JSON grammar events are written in need care:
   producers, but ``parse_json`` refuses them.  Text that fails to parse is
   retried with those literals swapped for a sentinel string, and the sentinel
   is turned back into the literal whenever a value is written out as text.
-* ``parse_json`` ignores text after the first value.  A value is only
-  accepted when the text ends with the character that closes it.
+* ``parse_json`` ignores text after the first value.  The text is therefore
+  parsed as the first element of an array that a marker ends: it is one value
+  exactly when the marker comes out as the second of two elements.
 
 Objects that repeat a key are rejected by ``parse_json``, which is the rule
 the validator wants.
@@ -23,46 +24,44 @@ from pyspark.sql import functions as F
 # Prefix marking a non-finite number literal while it travels as a JSON string.
 NON_FINITE_SENTINEL = "\u0000nonfinite:"
 
-# A non-finite literal in value position: after '[', ':' or ',' and before
-# ',', ']' or '}'.  Group 1 keeps the leading punctuation.
-_NON_FINITE_TOKEN = r"([\[:,]\s*)(-?Infinity|NaN)(?=\s*[,\]}])"
+# A whole string, or a non-finite literal in value position: after '[', ':' or
+# ',' and before ',', ']' or '}'.  Strings are matched so that they are skipped.
+_STRING_OR_NON_FINITE = r'("(?:[^"\\]++|\\.)*+")|([\[:,]\s*)(-?Infinity|NaN)(?=\s*[,\]}])'
+
+# Ends the array that a text is parsed in; it holds a character no JSON text holds unescaped.
+_END_MARKER = "\\u0000end-of-text"
+
 
 def with_sentinels(text: Column) -> Column:
     """Swap non-finite number literals for sentinel strings that any JSON parser accepts."""
-    return F.regexp_replace(text, _NON_FINITE_TOKEN, '$1"\\\\u0000nonfinite:$2"')
+    # \x01 can't stand in JSON text, so it can mark what each match held.
+    marked = F.regexp_replace(text, _STRING_OR_NON_FINITE, "$1$2\x01$3\x01")
+    return F.regexp_replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01([^\x01]*)\x01", '"\\\\u0000nonfinite:$1"')
 
 
-def parse_json_text(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not one JSON value.
+def _parsed_in_array(text: Column) -> Column:
+    """The text and a marker, parsed as one array; NULL when that is not JSON."""
+    def parse(body: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARKER}"]')))
 
-    SQL NULL text gives NULL as well; callers tell the two apart with
-    ``text.isNull()``.  The JSON literal ``null`` parses to a variant null.
-    Pass a column reference: the text is read several times.  Prefer
-    :func:`with_parsed_json` in DataFrame code, which computes every piece once.
-    """
-    ends = _container_ends(text)
-    return F.when(_balanced(ends), _parsed(text))
+    retry = F.when(text.contains("NaN") | text.contains("Infinity"), parse(with_sentinels(text)))
+    return F.coalesce(parse(text), retry)
 
 
-def _container_ends(text: Column) -> Column:
-    """First and last non-blank characters of the text, as a two-character string."""
-    blank = F.lit(" \t\n\r")
-    return F.concat(F.substring(F.ltrim(text, blank), 1, 1),
-                    F.substring(F.rtrim(text, blank), -1, 1))
+def _only_value(array: Column) -> Column:
+    whole = ((F.try_variant_get(array, "$[1]", "string") == "\x00end-of-text")
+             & F.try_variant_get(array, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(array, "$[0]", "variant"))
 
 
-def _balanced(ends: Column) -> Column:
-    # Containers must end where they close; anything after them is garbage.
-    opener = F.substring(ends, 1, 1)
-    return ~opener.isin("{", "[") | ends.isin("{}", "[]")
-
+def parse_json_text(text: Column) -> Column:
+    """Parse JSON text into a VARIANT; NULL when the text is not one JSON value.
 
-def _parsed(text: Column) -> Column:
-    retry = F.when(
-        text.contains("NaN") | text.contains("Infinity"),
-        F.try_parse_json(with_sentinels(text)),
-    )
-    return F.coalesce(F.try_parse_json(text), retry)
+    SQL NULL text gives NULL as well; callers tell the two apart with
+    ``text.isNull()``.  The JSON literal ``null`` parses to a variant null.
+    Prefer :func:`with_parsed_json` in DataFrame code, which parses only once.
+    """
+    return _only_value(_parsed_in_array(text))
 
 
 def with_parsed_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
@@ -70,13 +69,9 @@ def with_parsed_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
 
     NULL when the text is not one JSON value (or is SQL NULL).
     """
-    ends = f"_{out_col}_ends"
-    text = F.col(text_col)
-    return (
-        df.withColumn(ends, _container_ends(text))
-        .withColumn(out_col, F.when(_balanced(F.col(ends)), _parsed(text)))
-        .drop(ends)
-    )
+    array = f"_{out_col}_array"
+    return (df.withColumn(array, _parsed_in_array(F.col(text_col)))
+            .withColumn(out_col, _only_value(F.col(array))).drop(array))
 
 
 # JSON kind of each VARIANT type name (the first word of ``schema_of_variant``).
@@ -123,18 +118,3 @@ def value_to_json(value: Column) -> Column:
 def field(value: Column, name: str) -> Column:
     """The VARIANT stored under a top-level key; SQL NULL when the key is absent."""
     return F.try_variant_get(value, f"$.{name}", "variant")
-
-
-# The Python type names the producers' error messages use for each JSON kind.
-PYTHON_TYPE_NAMES = {
-    "object": "dict",
-    "array": "list",
-    "string": "str",
-    "number": "int",
-    "boolean": "bool",
-    "null": "NoneType",
-}
-
-def python_type_name(kind: Column) -> Column:
-    """The Python type name of a JSON kind, as used in rejection messages."""
-    return F.coalesce(F.element_at(_literal_map(PYTHON_TYPE_NAMES), kind), F.lit("NoneType"))

@@ -64,7 +64,7 @@ def key_stages(value_col: str, out_col: str,
         number_text = F.when(
             integral_float,
             F.concat(number.cast("decimal(38,0)").cast("string"), F.lit(".0")),
-        ).otherwise(F.col(text))
+        ).when(raw_key_text.rlike("^-?[0-9]+$"), raw_key_text).otherwise(F.col(text))  # all digits of long integers
     k = F.col(kind)
     key = (
         F.when(k == "string", string_key)

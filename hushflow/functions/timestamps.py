@@ -29,7 +29,7 @@ from hushflow.functions.json_values import json_kind
 ISO_8601 = (
     r"^(\d{4})(-?)(\d{2})\2(\d{2})"
     r"(?:[T ]([01]\d|2[0-3])(:?)([0-5]\d)(?:\6([0-5]\d)(?:[.,](\d{1,6}))?)?"
-    r"(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?$"
+    r"(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?)?\z"
 )
 
 # Epoch seconds accepted as numbers: 0001-01-01T00:00:00Z inclusive to
@@ -49,7 +49,7 @@ def _iso_parts(text: Column) -> Column:
 
 
 def _int_part(parts: Column, index: int) -> Column:
-    return F.nullif(parts.getItem(index), F.lit("")).cast("int")
+    return F.nullif(parts.getItem(index), F.lit("")).try_cast("int")
 
 
 def _timestamp_from_parts(parts: Column) -> Column:
@@ -58,7 +58,7 @@ def _timestamp_from_parts(parts: Column) -> Column:
         F.coalesce(F.nullif(parts.getItem(5), F.lit("")), F.lit("00")),
         F.lit("."),
         F.rpad(parts.getItem(6), 6, "0"),
-    ).cast("decimal(8,6)")
+    ).try_cast("decimal(8,6)")
     wall = F.try_make_timestamp(
         year,
         _int_part(parts, 1),
@@ -71,8 +71,8 @@ def _timestamp_from_parts(parts: Column) -> Column:
     zone = parts.getItem(7)
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset_seconds = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(zone, 2, 2).cast("int") * 3600
-                + F.substring(zone, -2, 2).cast("int") * 60)
+        sign * (F.substring(zone, 2, 2).try_cast("int") * 3600
+                + F.substring(zone, -2, 2).try_cast("int") * 60)
     )
     instant = F.timestamp_micros(
         F.unix_micros(wall) - offset_seconds.cast("long") * _MICROS_PER_SECOND

@@ -28,7 +28,6 @@ from hushflow.functions.json_values import (
     field,
     json_kind,
     with_parsed_json,
-    python_type_name,
     value_to_json,
 )
 from hushflow.functions.keys import key_stages
@@ -107,21 +106,12 @@ def message_fields(df: DataFrame, value_col: str, text_col: str | None,
     )
     code = c("error_code")
     message = (
-        F.when(code == "invalid_json", F.lit("Invalid JSON"))
-        .when(code == "not_an_object",
-              F.format_string("Event data must be a dictionary, got <class '%s'>",
-                              python_type_name(c("_kind"))))
-        .when(code == "missing_id", F.lit("Event data missing required field: 'id'"))
-        .when(code == "missing_timestamp",
-              F.lit("Event data missing required field: 'timestamp'"))
-        .when(code == "missing_payload",
-              F.lit("Event data missing required field: 'payload'"))
-        .when(code == "empty_id", F.lit("Event ID cannot be empty"))
-        .when(code == "invalid_timestamp",
-              F.format_string("Invalid timestamp format: %s", F.to_json(c("_ts_value"))))
-        .when(code == "payload_not_object",
-              F.format_string("Event payload must be a dictionary, got <class '%s'>",
-                              python_type_name(c("_payload_kind"))))
+        F.when(code == "invalid_json", F.lit("the text is not one JSON value with unique keys"))
+        .when(code == "not_an_object", F.format_string("expected a JSON object but found a JSON %s", c("_kind")))
+        .when(code.startswith("missing_"), F.format_string("the key %s is absent", F.regexp_replace(code, "^missing_", "")))
+        .when(code == "empty_id", F.lit("the id has no characters besides white space"))
+        .when(code == "invalid_timestamp", F.format_string("%s is neither an ISO 8601 date nor epoch seconds", F.to_json(c("_ts_value"))))
+        .when(code == "payload_not_object", F.format_string("the payload is a JSON %s instead of an object", c("_payload_kind")))
     )
     return staged.withColumn(
         "error", F.when(code.isNotNull(), F.concat(F.lit(ERROR_PREFIX), message))
@@ -154,13 +144,15 @@ def label_messages(df: DataFrame, text_col: str = "raw", keep_value: bool = Fals
     return fields if keep_value else fields.drop("value")
 
 
-def label_values(df: DataFrame, value_col: str, text_col: str | None = None) -> DataFrame:
+def label_values(df: DataFrame, value_col: str, text_col: str | None = None,
+                 raw_key_text: Column | None = None) -> DataFrame:
     """Like :func:`label_messages` for values already parsed into a VARIANT column.
 
     ``value_col`` is NULL for text that is not valid JSON; ``text_col``, when
     given, tells invalid JSON (text present) from SQL NULL (text absent).
+    ``raw_key_text`` is the id's JSON text as written.
     """
-    return _events_view(message_fields(df, value_col, text_col))
+    return _events_view(message_fields(df, value_col, text_col, raw_key_text))
 
 
 def clean_events(labelled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 BATCH_PREFIX = "batch="
 
@@ -44,11 +45,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``<data_dir>/<table>*.parquet`` with a fixed schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A file stream over ``<data_dir>/<table>*.parquet``, files or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir}/{table}*.parquet")
 
 
 def batch_path(root: str, name: str, batch_id: int) -> str:
@@ -89,7 +90,8 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: str) -> Data
     """All batch outputs of ``root/name`` as one table (empty when there are none)."""
     if not batch_ids(spark, root, name):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{name}")
+    columns = StructType.fromDDL(schema).names  # the batch folders would add a column
+    return spark.read.schema(schema).parquet(f"{root}/{name}").select(*columns)
 
 
 def run_to_end(query) -> None:

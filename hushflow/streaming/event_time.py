@@ -137,17 +137,20 @@ def event_time_batch(root: str, gap_seconds: float, lateness_seconds: float):
 
 
 def flush(spark: SparkSession, root: str, gap_seconds: float) -> None:
-    """Close every burst still held in state, as at the end of input.
+    """Close every burst still held in state and clear it, as at the end of input.
 
-    Writes the records once under ``flushed`` for the last batch id; running
-    it again rewrites the same records.
+    The records are written under ``flushed`` before the state is cleared, so
+    a flush that broke off can be run again.
     """
     gap_us = seconds_to_micros(gap_seconds)
     ids = batch_ids(spark, root, "state")
     if not ids:
         return
     state = spark.read.schema(STATE_SCHEMA).parquet(batch_path(root, "state", ids[-1]))
+    if state.isEmpty():
+        return
     write_batch(_records(number_bursts(state, "id", gap_us), gap_us), root, "flushed", ids[-1])
+    write_batch(spark.createDataFrame([], STATE_SCHEMA), root, "state", ids[-1])
 
 
 def start_event_time_stream(spark: SparkSession, data_dir: str, root: str,

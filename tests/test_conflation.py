@@ -15,10 +15,8 @@ from hushflow.sources.feed import feed_events
 UTC = timezone.utc
 EVENT_SCHEMA = "id STRING, ts TIMESTAMP, seq BIGINT, payload STRING, received_at TIMESTAMP"
 
-# Sample scenario: four users, times in seconds after the base instant.
-SAMPLE = [("user_123", 5), ("user_456", 10), ("user_123", 15), ("user_456", 20),
-          ("user_123", 25), ("user_789", 5), ("user_789", 30), ("user_999", 6),
-          ("user_999", 7), ("user_999", 8), ("user_999", 9), ("user_999", 10)]
+# Made-up machine events: times in seconds after the base instant.
+SAMPLE = [("kiln-4", 3), ("press-2", 8), ("press-2", 19), ("kiln-4", 21), ("dock-1", 40), ("kiln-4", 52)]
 
 
 def sample(spark):
@@ -30,25 +28,25 @@ def test_by_key_sample(spark):
     got = {r.id: (r.first_event_timestamp, r.last_event_timestamp, r.total_events)
            for r in C.conflate_by_key(sample(spark), BASE + timedelta(days=1)).collect()}
     def naive(s): return at(s).replace(tzinfo=None)
-    assert got == {"user_123": (naive(5), naive(25), 3), "user_456": (naive(10), naive(20), 2),
-                   "user_789": (naive(5), naive(30), 2), "user_999": (naive(6), naive(10), 5)}
+    assert got == {"kiln-4": (naive(3), naive(52), 3), "press-2": (naive(8), naive(19), 2),
+                   "dock-1": (naive(40), naive(40), 1)}
 
 
-@pytest.mark.parametrize("gap,records", [(30, 4), (10, 5), (9, 8)])
+@pytest.mark.parametrize("gap,records", [(31, 3), (30, 4), (11, 5), (10, 6)])
 def test_gap_boundary(spark, gap, records):
     assert C.conflate_bursts(sample(spark), gap).count() == records
 
 
 def test_cap_splits_bursts(spark):
-    out = C.conflate_capped(sample(spark), 30, max_events=2)
-    assert out.count() == 7
-    sizes = sorted(r.total_events for r in out.where("id = 'user_999'").collect())
-    assert sizes == [1, 2, 2]
+    out = C.conflate_capped(sample(spark), 31, max_events=2)
+    assert out.count() == 4
+    sizes = sorted(r.total_events for r in out.where("id = 'kiln-4'").collect())
+    assert sizes == [1, 2]
 
 
 def test_open_bursts_at_moment(spark):
     out = C.open_bursts(sample(spark), at(28), gap_seconds=10)
-    assert sorted(r.id for r in out.collect()) == ["user_123", "user_456"]
+    assert sorted(r.id for r in out.collect()) == ["kiln-4", "press-2"]
 
 
 def test_tie_takes_higher_seq_and_duplicates_count(spark):

@@ -4,6 +4,7 @@ Splitting the input makes the streams run several micro-batches, so state
 carried between batches is exercised; a restart reuses the checkpoint.
 """
 
+import pandas as pd
 import json
 import os
 import random
@@ -208,3 +209,41 @@ def test_debounce_puts_items_per_batch(spark):
     records = debounce.emitted_records(spark, root).collect()
     assert len(items) == len(records)
     assert sum(int(i["total_events"]["N"]) for i in items) == len(clean(rows))
+
+
+class _HeldState:
+    """The part of Spark's group state that the debouncer uses, with a clock set by the test."""
+
+    hasTimedOut = False
+
+    def __init__(self):
+        self.value, self.now = None, 0
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def update(self, value):
+        self.value = value
+
+    def getCurrentProcessingTimeMs(self):
+        return self.now
+
+    def setTimeoutDuration(self, _):
+        pass
+
+
+def test_wall_clock_keeps_full_and_overdue_records():
+    from hushflow.streaming.wall_clock import debounce_state_function
+
+    advance, state = debounce_state_function(30, 5, 300), _HeldState()
+
+    def feed(first, n, now):
+        state.now = now
+        rows = pd.DataFrame({"arrival_us": range(first, first + n), "feed_offset": range(first, first + n),
+                             "ts_us": range(first, first + n), "payload": "{}"})
+        return [int(x) for out in advance(("k",), iter([rows]), state) for x in out["total_events"]]
+
+    assert feed(0, 5, 0) == []          # exactly the cap: held
+    assert feed(5, 2, 1_000) == [5]     # the full record comes out before new events count
+    assert feed(7, 1, 40_000) == [2]    # quiet for longer than the gap: a new record begins
+    assert state.get[0] == 1
