@@ -149,7 +149,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Bytes of a character that a cut left incomplete are dropped with it.
     """
     cut = remove_repeats(docs)
-    whole = F.decode(F.col("kept"), F.lit("UTF-8"))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.regexp_replace(whole, "�", ""))
+    whole = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(whole, F.lit("\ufffd"), F.lit("")))
     cut = cut.where("n_removed = 0 OR n_removed < n_bytes").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(*docs.columns)
