@@ -247,3 +247,16 @@ def test_wall_clock_keeps_full_and_overdue_records():
     assert feed(5, 2, 1_000) == [5]     # the full record comes out before new events count
     assert feed(7, 1, 40_000) == [2]    # quiet for longer than the gap: a new record begins
     assert state.get[0] == 1
+
+
+def test_folder_table_is_streamed_and_flushed_state_is_gone(spark, tmp_path):
+    """A table kept as part files gives every row; a burst that was flushed doesn't come out again."""
+    rows = [(i, 0, BASE + timedelta(seconds=i), '{"id": "a", "timestamp": %d, "payload": {}}' % (1000 + i)) for i in range(4)]
+    table = f"{tmp_path}/in/event_feed.parquet"
+    spark.createDataFrame(rows[:2], intake.FEED_SCHEMA).write.parquet(table)
+    event_time.run_event_time_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    spark.createDataFrame(rows[2:], intake.FEED_SCHEMA).write.mode("append").parquet(table)
+    event_time.run_event_time_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    records = event_time.emitted_records(spark, f"{tmp_path}/out")
+    assert "batch" not in records.columns
+    assert sorted(r.total_events for r in records.collect()) == [2, 2]
