@@ -8,16 +8,12 @@ cannot lower any slot.  Bands of slots propose pairs, and every link is
 confirmed on the full sets.
 
 Equal sets are one node.  Within a band's bucket a node is first compared with
-one pivot; only nodes that end in different components are compared further.
-For those, rare shingles are counted, which only a few candidates hold.  Two
-nodes with a rare shingle in common are known pairs; any other two lack all of
-each other's rare shingles, which bounds their similarity.  So a copy with too
-many edits of its own meets only the nodes it shares a rare shingle with.  The
-rest are compared with the centres of their buckets, the nodes with the fewest
-rare shingles, then with every node of another component in their buckets that
-the bound allows.
-A large group of near copies so costs a few comparisons per node instead of
-all pairs.
+one pivot; only nodes that end in different components are compared further,
+with the pivots of all their buckets and then with the nodes of other
+components in their buckets.  Before that last step an odd sketch, one parity
+bit per hashed class of shingles, rules pairs out: two sets differ in at least
+as many shingles as their sketches in bits, so no link is lost.  A large group
+of near copies so costs a few text comparisons per node instead of all pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushflow.llm import text_bytes as tb
@@ -41,8 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PERCENT = 80
 #: Bands and slots per band: a pair at 80% is missed with a chance of about 1e-7.
 BANDS, SLOTS = 40, 5
-#: Bit patterns that put ids in different orders when XORed with them.
-ORDERS = (0, 0x5555555555555555, 0x3333333333333333)
+#: 64-bit words in a set's odd sketch.
+SKETCH_WORDS = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +86,16 @@ def super_min_hash(items: np.ndarray, owner: np.ndarray, owners: int, slots: int
     return signature
 
 
+def odd_sketch(items: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
+    """Sketches of shape (owners, SKETCH_WORDS): each item flips one bit of its owner's."""
+    sketch = np.zeros(owners * SKETCH_WORDS, np.uint64)
+    bit = tb.mix(items ^ np.uint64(17)) % np.uint64(64 * SKETCH_WORDS)
+    np.bitwise_xor.at(sketch, owner * SKETCH_WORDS + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return sketch.reshape(owners, SKETCH_WORDS)
+
+
 def signatures(docs: DataFrame, bands: int, slots: int) -> DataFrame:
-    """Per document: set size, a 128-bit fingerprint of the set, and its band hashes."""
+    """Per document: set size, a 128-bit fingerprint of the set, its band hashes and its odd sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,13 +109,14 @@ def signatures(docs: DataFrame, bands: int, slots: int) -> DataFrame:
                 key = np.tile(np.arange(bands, dtype=np.uint64), (piece.num_rows, 1))
                 for slot in range(slots):
                     key = tb.pair(key, filled[:, :, slot])
-                ends = pa.array(np.arange(0, key.size + 1, bands), pa.int32())
+                lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1]), pa.int32()), pa.array(tb.signed(x).ravel()))
+                         for x in (key, odd_sketch(items, owner, piece.num_rows))]
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(size), pa.array(tb.signed(prints[0])), pa.array(tb.signed(prints[1])),
-                     pa.ListArray.from_arrays(ends, pa.array(tb.signed(key).ravel()))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                    [piece.column("doc_id"), pa.array(size), pa.array(tb.signed(prints[0])), pa.array(tb.signed(prints[1])), *lists],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -148,75 +153,23 @@ def _mixed(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
     return rows.join(more.select("bucket"), "bucket")
 
 
-def rare_shingles(texts: DataFrame) -> DataFrame:
-    """(low, high, n): texts ``low`` and ``high`` both hold ``n`` rare shingles; for low = high, all that the text holds.
-
-    A shingle is rare if its holders are all among the first and last ones in
-    ``ORDERS``: always for two holders, often up to six.  So a shingle's
-    aggregate has a fixed size, however many texts hold it.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece, data, offsets in tb.text_slices(batch):
-                items, owner = shingle_sets(data, offsets)
-                yield pa.RecordBatch.from_arrays([pa.array(piece.column("doc_id").to_numpy()[owner], pa.int64()), pa.array(tb.signed(items))],
-                                                 names=["node", "shingle"])
-
-    shingles = texts.select("doc_id", "text").mapInArrow(run, "node long, shingle long")
-    ends = {f"{end.__name__}_{i}": end(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order))
-            for i, order in enumerate(ORDERS) for end in (F.min, F.max)}
-    held = (shingles.groupBy("shingle").agg(F.count("*").alias("count"), *(found.alias(name) for name, found in ends.items()))
-            .where(F.col("count") <= len(ends)).select("count", F.array_distinct(F.array(*ends)).alias("holders"))
-            .where(F.size("holders") == F.col("count")))
-    return (held.select("holders", F.explode("holders").alias("low")).select("low", F.explode("holders").alias("high"))
-            .where("low <= high").groupBy("low", "high").agg(F.count("*").alias("n")))
-
-
-def _common_shingles(nodes: DataFrame, rare: DataFrame, texts: DataFrame) -> DataFrame:
-    """(node, size, common): ``common`` leaves out a node's rare shingles.
-
-    For a doc_id with several texts it is the whole size, as its rare shingles can't be told apart.
-    """
-    once = texts.groupBy("doc_id").count().where("count = 1").select(F.col("doc_id").alias("node"))
-    own = rare.where("low = high").select(F.col("low").alias("node"), F.col("n").alias("rare")).join(once, "node", "left_semi")
-    return nodes.join(own, "node", "left").select("node", "size", (F.col("size") - F.coalesce("rare", F.lit(0))).alias("common"))
-
-
-def _can_reach(percent: int, common: Column, sizes: Column) -> Column:
-    """Whether two sets with ``sizes`` shingles in total can be similar with at most ``common`` in common."""
-    return (100 + percent) * common >= percent * sizes
-
-
-def _rare_pairs(rare: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes from two components that have rare shingles in common and can reach ``percent``."""
-    nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    low, high = (nodes.select(F.col("node").alias(end), F.struct("size", "common", "root").alias(f"of_{end}")) for end in ("low", "high"))
-    pairs = rare.where("low < high").join(low, "low").join(high, "high").where("of_low.root <> of_high.root")
-    fits = _can_reach(percent, F.least("of_low.common", "of_high.common") + F.col("n"), F.col("of_low.size") + F.col("of_high.size"))
-    return pairs.where(fits).select(F.col("low").alias("a"), F.col("high").alias("b"))
-
-
-def _first_pivot_pairs(rows: DataFrame) -> DataFrame:
-    """Each node with the pivot of one of its buckets."""
-    pivots = rows.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "root")).alias("pivot"))
+def _pivot_pairs(rows: DataFrame, every: bool) -> DataFrame:
+    """Each node with a pivot of its buckets in another component: the first one, or every one."""
+    pivots = rows.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(every)).alias("rank"), "node", "root")).alias("pivot"))
     met = rows.join(pivots, "bucket").where("root <> pivot.root")
+    if every:
+        return met.select(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b")).distinct()
     return met.groupBy("node").agg(F.min("pivot").alias("pivot")).select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
 
 
-def _centre_pairs(rows: DataFrame) -> DataFrame:
-    """Each node with the centres of its buckets that are in another component."""
-    rank = F.struct((F.col("size") - F.col("common")).alias("rare"), F.xxhash64("node", "bucket").alias("tie"), "node", "root")
-    met = rows.join(rows.groupBy("bucket").agg(F.min(rank).alias("centre")), "bucket").where("root <> centre.root")
-    return met.select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct()
-
-
-def _cross_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """All pairs from two components of a bucket that can reach ``percent``; the largest component's nodes don't meet each other."""
+def _cross_pairs(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs from two components of a bucket whose sketches allow a link; the largest component's nodes don't meet each other."""
     sizes = rows.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max_by("root", "count").alias("main"))
-    rows = rows.join(sizes, "bucket")
+    rows = rows.join(sizes, "bucket").join(sketches, ["node", "size"])
     a, b = rows.where("root <> main").alias("a"), rows.alias("b")
-    close = _can_reach(percent, F.least("a.common", "b.common"), F.col("a.size") + F.col("b.size"))
+    differ = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
+    differ = F.greatest(differ, F.abs(F.col("a.size") - F.col("b.size")))
+    close = (100 + percent) * differ <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
     return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root")) & close & once)
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
@@ -241,22 +194,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS,
     shared = all_buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = written(all_buckets.join(shared, "bucket"), "buckets")
     texts = written(docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
-    roots = components(confirmed(_first_pivot_pairs(_mixed(buckets, None)), texts, percent))
-    mixed = written(_mixed(buckets, roots).drop("root"), "mixed-buckets")
-    texts = written(texts.join(mixed.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "mixed-texts")
-    rare = written(rare_shingles(texts), "rare-shingles")
-    nodes = written(_common_shingles(mixed.select("node", "size").distinct(), rare, texts), "nodes")
-    least = mixed.groupBy("bucket").agg(F.min("size").alias("least"))
-    linkable = (mixed.join(nodes, ["node", "size"]).join(least, "bucket")
-                .where(_can_reach(percent, F.col("common"), F.col("size") + F.col("least"))).drop("least"))
-    buckets = written(linkable, "linkable")
-    pairs = _centre_pairs(_mixed(buckets, roots)).union(_rare_pairs(rare, nodes, roots, percent)).distinct()
-    roots = components(confirmed(pairs, texts, percent).union(roots.select("node", "root")))
-    pairs = _cross_pairs(_mixed(buckets, roots), percent)
-    roots = components(confirmed(pairs, texts, percent).union(roots.select("node", "root")))
+    sketches = sets.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "sketch")
+    roots = None
+    for compared in ("first pivot", "every pivot", "all"):
+        mixed = _mixed(buckets, roots)
+        pairs = _cross_pairs(mixed, sketches, percent) if compared == "all" else _pivot_pairs(mixed, compared == "every pivot")
+        links = confirmed(pairs, texts, percent)
+        if roots is not None:
+            links = links.union(roots.select("node", "root"))
+        roots = components(links)
     class_ = sets.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("node"))
     class_ = class_.join(roots, "node", "left").select(*same_set, F.coalesce("root", "node").alias("component_id"))
-    found = sets.drop("bands").join(class_, same_set, "left")
+    found = sets.drop("bands", "sketch").join(class_, same_set, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (found.withColumn("component_id", component)
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))

@@ -84,6 +84,40 @@ def test_near_duplicates(docs):
     assert got == {doc: (len(s), root[doc], root[doc] == doc) for doc, s in sets.items()}
 
 
+def test_sketches_never_overstate_a_difference():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 900, size).astype(np.uint64)) for size in (0, 1, 40, 300, 300, 800)]
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    sketch = near_dedup.odd_sketch(np.concatenate(sets), owner, len(sets))
+    for a, left in enumerate(sets):
+        for b, right in enumerate(sets):
+            bits = int(np.bitwise_count(sketch[a] ^ sketch[b]).sum())
+            assert bits <= len(np.setxor1d(left, right))
+            assert bits or a == b
+
+
+def test_a_group_of_copies_with_many_edits_loses_no_link(spark):
+    """Copies of one text with 0 to 9 words changed: those with few changes link, the others stand alone."""
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    for i in range(120):
+        text = base.copy()
+        for at in draw.sample(range(80), i % 10):
+            text[at] = f"n{draw.randrange(200)}"
+        texts.append(text)
+    sets = [set(zip(t, t[1:])) for t in texts]
+    root = list(range(len(sets)))
+    while True:
+        then = [min(root[b] for b in range(len(sets)) if 100 * len(s & sets[b]) >= 80 * len(s | sets[b])) for s in sets]
+        if then == root:
+            break
+        root = then
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == dict(enumerate(root))
+    assert 1 < len(set(root)) < len(root)
+
+
 def test_components_over_several_tasks(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in components.components(edges, share=9).collect()}
