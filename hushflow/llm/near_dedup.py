@@ -163,7 +163,10 @@ def _pivot_pairs(rows: DataFrame, every: bool) -> DataFrame:
 
 
 def _cross_pairs(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs from two components of a bucket whose sketches allow a link; the largest component's nodes don't meet each other."""
+    """Pairs from two components of a bucket whose sketches allow a link; the largest component's nodes don't meet each other.
+
+    Nodes that share several buckets are a pair in the one with the lowest hash only.
+    """
     sizes = rows.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max_by("root", "count").alias("main"))
     rows = rows.join(sizes, "bucket").join(sketches, ["node", "size"])
     a, b = rows.where("root <> main").alias("a"), rows.alias("b")
@@ -171,7 +174,8 @@ def _cross_pairs(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFram
     differ = F.greatest(differ, F.abs(F.col("a.size") - F.col("b.size")))
     close = (100 + percent) * differ <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
     once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
-    return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root")) & close & once)
+    lowest = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.bucket")
+    return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.root") != F.col("b.root")) & once & close & lowest)
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
@@ -194,7 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS,
     shared = all_buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = written(all_buckets.join(shared, "bucket"), "buckets")
     texts = written(docs.join(buckets.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "candidate-texts")
-    sketches = sets.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "sketch")
+    sketches = sets.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "sketch", "bands")
     roots = None
     for compared in ("first pivot", "every pivot", "all"):
         mixed = _mixed(buckets, roots)
