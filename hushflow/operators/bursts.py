@@ -42,7 +42,7 @@ def seconds_to_micros(seconds: float) -> int:
     return micros
 
 
-def _slice_of(clock_us: Column, width_us: int) -> Column:
+def slice_of(clock_us: Column, width_us: int) -> Column:
     return F.floor(clock_us / F.lit(width_us)).cast("long")
 
 
@@ -68,7 +68,7 @@ def slice_summaries(
     """
     return (
         events.withColumn("_clock", clock_us)
-        .withColumn("_slice", _slice_of(F.col("_clock"), gap_us))
+        .withColumn("_slice", slice_of(F.col("_clock"), gap_us))
         .groupBy(key, "_slice")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -149,7 +149,7 @@ def sequence_events(
     """
     width = gap_us if gap_us is not None else RANK_SLICE_MICROS
     ordered = events.withColumn("_clock", clock_us).withColumn(
-        "_slice", _slice_of(F.col("_clock"), width)
+        "_slice", slice_of(F.col("_clock"), width)
     )
     for i, o in enumerate(order):
         ordered = ordered.withColumn(f"_o{i}", o)
@@ -165,7 +165,7 @@ def sequence_events(
         slices = slices.withColumn("_rank", F.lit(1)).unionByName(
             seed.select(
                 key,
-                _slice_of(F.col("_seed_clock"), width).alias("_slice"),
+                slice_of(F.col("_seed_clock"), width).alias("_slice"),
                 F.col("_seed_n").cast("long").alias("n"),
                 F.col("_seed_clock").alias("lo"),
                 F.col("_seed_clock").alias("hi"),
@@ -176,13 +176,21 @@ def sequence_events(
     numbered = number_bursts(slices, key, gap_us)
     if seed is not None:
         numbered = numbered.where(F.col("_rank") == 1)
-    meta = numbered.select(key, "_slice", "burst", "offset", "burst_n", "prev_last")
-    joined = spread.join(meta, [key, "_slice"])
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order_cols)
-    rn = F.row_number().over(in_slice)
-    out = joined.withColumn("_rn", rn).withColumn(
-        "pos", F.col("offset") + F.col("_rn") - 1
-    )
+    out = place_events(spread, numbered, key, order_cols, carry)
+    return out.drop("_clock", *[f"_o{i}" for i in range(len(order))])
+
+
+def place_events(events: DataFrame, numbered: DataFrame, key: str, order: Sequence[Column],
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Rank events, which carry their ``_slice``, within the bursts of ``numbered`` slices.
+
+    Adds ``burst``, ``burst_n``, ``pos`` and ``prev_<column>`` as
+    :func:`sequence_events` does.  Events of slices not in ``numbered`` go.
+    """
+    meta = numbered.select(key, "_slice", "burst", "offset", "burst_n", *["prev_last"] * bool(carry))
+    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
+    out = events.join(meta, [key, "_slice"]).withColumn("_rn", F.row_number().over(in_slice))
+    out = out.withColumn("pos", F.col("offset") + F.col("_rn") - 1)
     for c in carry:
         out = out.withColumn(
             f"prev_{c}",
@@ -190,8 +198,7 @@ def sequence_events(
                 F.lag(c).over(in_slice)
             ),
         )
-    return out.drop("_rn", "offset", "prev_last", "_clock",
-                    *[f"_o{i}" for i in range(len(order))])
+    return out.drop("_rn", "offset", "prev_last")
 
 
 def chunked(sequenced: DataFrame, cap: int | None) -> DataFrame:

@@ -23,7 +23,7 @@ arrival of the next event for a cap close, ``as_of`` otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,10 @@ from hushflow.operators.bursts import (
     bursts_from_slices,
     chunked,
     number_bursts,
+    place_events,
     seconds_to_micros,
     sequence_events,
+    slice_of,
     slice_summaries,
     with_close_markers,
 )
@@ -192,6 +194,7 @@ def conflate_capped(
     seq: str | Sequence[str] = "seq",
     payload: str = "payload",
     first_seq: str | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Event-time burst records, each burst cut into chunks of at most ``max_events``.
 
@@ -202,7 +205,9 @@ def conflate_capped(
 
     Bursts within the cap come straight from slice summaries.  Only the events
     of longer bursts are ranked, so the per-event pass touches the rare long
-    bursts alone; ``events`` is read twice, so pass a stored table.
+    bursts alone; ``events`` is read twice, so pass a stored table.  ``store``
+    writes the slice summaries and reads them back; without it Spark summarises
+    the events once more.
     """
     gap_us = seconds_to_micros(gap_seconds)
     ts_us = F.unix_micros(F.col(ts))
@@ -212,6 +217,8 @@ def conflate_capped(
     slices = slice_summaries(staged, key, ts_us, [ts_us, *seq_cols], gap_us,
                              first_fields=("_first_seq",), last_fields=("_payload",))
     numbered = number_bursts(slices, key, gap_us)
+    if store is not None:
+        numbered = store(numbered)
     within = numbered.where(F.col("burst_n") <= max_events).groupBy(key, "burst").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").cast("long").alias("n"),
         F.min("first").alias("first"), F.max("last").alias("last"),
@@ -224,11 +231,8 @@ def conflate_capped(
         _micros_to_ts(F.col("hi") + gap_us).alias("conflation_timestamp"),
         F.col("first._first_seq").alias("_first_seq"),
     )
-    long_slices = numbered.where(F.col("burst_n") > max_events).select(key, "_slice")
-    long_events = staged.withColumn("_slice", F.floor(ts_us / F.lit(gap_us)).cast("long")).join(
-        long_slices, [key, "_slice"], "left_semi"
-    ).drop("_slice")
-    seqd = sequence_events(long_events, key, ts_us, [ts_us, *seq_cols], gap_us)
+    seqd = place_events(staged.withColumn("_slice", slice_of(ts_us, gap_us)),
+                        numbered.where(F.col("burst_n") > max_events), key, [ts_us, *seq_cols])
     marked = with_close_markers(chunked(seqd, max_events), key, "_ts")
     order = F.struct(F.unix_micros("_ts").alias("a"),
                      *[c.alias(f"s{i}") for i, c in enumerate(seq_cols)])

@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from hushflow.operators import conflate as C
 from hushflow.operators.anomalies import anomalies_per_key as _anomalies_per_key
 from hushflow.operators.lateness import late_events
+from hushflow.operators.load import service_load
 from hushflow.operators.rows import keep_if
 from hushflow.plans.staging import written
 from hushflow.operators.summaries import (
     burst_count_by_gap as _burst_count_by_gap,
     bursts_per_key as _bursts_per_key,
     daily_ingest_metrics,
+    distinct_events,
     burst_size_profile as _burst_size_profile,
     ingest_summary as _ingest_summary,
     key_variants as _key_variants,
 )
-from hushflow.sources.feed import feed_events, labelled_feed, read_feed
+from hushflow.sources.feed import feed_events, feed_rejects, labelled_feed, read_feed
 
 # Moment the end-of-input records of a file run are stamped with.
 FILE_RUN_AS_OF = datetime(2026, 3, 20, tzinfo=timezone.utc)
@@ -73,12 +75,13 @@ def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected feed messages with original text, error code, message and rejection time."""
-    lab = labelled_feed(feed(spark, data_dir))
-    return keep_if(
-        lab, F.col("error_code").isNotNull(),
-        ["feed_offset", F.col("raw").alias("event_data"), "error_code", "error"],
-    ).withColumn("rejected_at", F.current_timestamp())
+    """The quarantine table: rejected messages with text, error code, message and rejection time."""
+    return written(feed_rejects(feed(spark, data_dir)), "feed-quarantine")
+
+
+def distinct_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean feed event once, redelivered copies folded into the first delivery."""
+    return distinct_events(labelled_feed(feed(spark, data_dir)))
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +118,7 @@ def conflate_capped(spark: SparkSession, data_dir: str, gap_seconds: float = 30.
                     max_events: int = 10_000) -> DataFrame:
     """Event-time burst records cut into chunks of at most 10,000 events."""
     out = C.conflate_capped(written_events(spark, data_dir), gap_seconds, max_events,
-                            seq=SEQ, first_seq=SEQ)
+                            seq=SEQ, first_seq=SEQ, store=lambda slices: written(slices, "feed-slices"))
     return out.withColumnRenamed(f"first_{SEQ}", "first_offset")
 
 
@@ -158,6 +161,13 @@ def replay_live_engine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def service_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live debouncer's load per hour, to size its state: events, records, open keys, longest hold."""
+    clean = written_events(spark, data_dir)
+    records = C.replay_engine(clean, seq=SEQ).select("first_received_at", "conflation_timestamp")
+    return service_load(clean, written(records, "record-times"))
+
+
 def open_bursts(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
     """Keys whose live burst is still open at ``as_of``."""
     return C.open_bursts(written_events(spark, data_dir), as_of, seq=SEQ)

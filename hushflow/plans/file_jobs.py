@@ -15,7 +15,9 @@ from hushflow.functions.timestamps import utc_date
 from hushflow.operators import conflate as C
 from hushflow.operators.rows import keep_if
 from hushflow.plans import feed_jobs
+from hushflow.sinks.writers import write_by_date
 from hushflow.sources.landed_files import file_elements, labelled_elements, read_landed_files
+from hushflow.streaming.common import new_run_folder
 
 FILE_SEQ = ("file_id", "position")
 
@@ -107,9 +109,16 @@ def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_side.unionByName(file_side)
 
 
-def history_backfill_bursts(spark: SparkSession, data_dir: str,
-                            gap_seconds: float = 30.0) -> DataFrame:
-    """30-second event-time bursts rebuilt from feed history and landed files, with their day."""
+def history_backfill_bursts(spark: SparkSession, data_dir: str, gap_seconds: float = 30.0,
+                            output: str | None = None) -> DataFrame:
+    """30-second bursts rebuilt from feed history and landed files, written by day.
+
+    ``output`` is the table to rebuild days of, a new one by default.  Returns
+    the table.
+    """
     bursts = C.conflate_bursts(history_events(spark, data_dir), gap_seconds,
                                seq=("source_rank", "seq_a", "seq_b"))
-    return bursts.withColumn("burst_date", utc_date(F.col("first_event_timestamp")))
+    bursts = bursts.withColumn("burst_date", utc_date(F.col("first_event_timestamp")))
+    output = output or new_run_folder(spark, "bursts-by-day")
+    write_by_date(bursts, output)
+    return spark.read.schema(bursts.schema).parquet(output)
