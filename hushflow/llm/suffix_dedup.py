@@ -4,7 +4,7 @@ Documents arrive in batches.  Each batch gets a suffix array: its sampled
 suffixes (see ``repeats``), ordered by the hash of their leading bytes and of
 their surroundings, each distinct one once.  The new array is merge-scanned
 against the arrays of earlier batches, which finds the strings that started
-earlier.  Two arrays of equal size then merge into one of twice the size, so a
+earlier.  The same scan merges two arrays of equal size into one of twice the size, so a
 family over ``n`` batches has about ``log2(n)`` arrays and rewrites each entry
 as many times.
 """
@@ -49,44 +49,43 @@ class SuffixArrays:
     def _read(self, path: str, kind: str) -> DataFrame:
         return self.spark.read.schema(f"{repeats.GRAMS}, later boolean, crowd long, kind string").parquet(path).where(F.col("kind") == kind)
 
-    def _indexed(self) -> list[DataFrame]:
-        return [self._read(path, "suffix") for _, path in self.levels]
-
-    def add(self, docs: DataFrame) -> None:
-        """Index one batch and find what it repeats of itself and of earlier batches."""
-        new = repeats.sampled_grams(docs, self.how).withColumn("old", F.lit(False))
-        old = [x.select(*new.columns[:-1], F.lit(True).alias("old")) for x in self._indexed()]
+    def add(self, docs: DataFrame, last: bool = False) -> None:
+        """Find what a batch repeats of itself and of earlier batches, and index it.
+
+        The scan reads all arrays, so it also writes those of equal size as one.
+        After the ``last`` batch nothing is indexed.
+        """
+        size, merged = 1, []
+        while not last and self.levels and self.levels[-1][0] == size:
+            merged.append(self.levels.pop()[1])
+            size *= 2
+        new = repeats.sampled_grams(docs, self.how).withColumn("stays", F.lit(last))
+        old = [self._read(path, "suffix").select(*new.columns[:-1], F.lit(stays).alias("stays"))
+               for paths, stays in (([path for _, path in self.levels], True), (merged, False)) for path in paths]
         judged = repeats.judge_contexts(reduce(DataFrame.unionByName, old, new), self.how)
         kind = (F.when(F.col("later") | F.col("stop").isNotNull(), "span")
-                .when(~F.col("old"), "suffix").when(F.col("crowd") > 0, "edge"))
+                .when(~F.col("stays"), "suffix").when(F.col("crowd") > 0, "edge"))
         path = f"{self.root}/scan-{len(self.scans)}"
         # A settled span needs no key any more.
         keys = {c: F.when(F.col("kind") != "span", F.col(c)) for c in ("gram", "context")}
-        (judged.withColumn("kind", kind).where("kind IS NOT NULL").drop("old").withColumns(keys)
+        (judged.withColumn("kind", kind).where("kind IS NOT NULL").drop("stays").withColumns(keys)
          .write.partitionBy("kind").parquet(path))
+        for replaced in merged:
+            _delete(self.spark, f"{replaced}/kind=suffix")
         self.scans.append(path)
-        self.levels.append((1, path))
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            self._merge()
-
-    def _merge(self) -> None:
-        """Replace the two newest arrays, of equal size, by their union."""
-        (size, left), (_, right) = self.levels[-2:]
-        path = f"{self.root}/merged-{len(self.scans)}-{2 * size}"
-        (self._read(left, "suffix").unionByName(self._read(right, "suffix"))
-         .repartition("gram").sortWithinPartitions("gram", "context")
-         .write.partitionBy("kind").parquet(path))
-        self.levels[-2:] = [(2 * size, path)]
-        for old in (left, right):
-            _delete(self.spark, f"{old}/kind=suffix")
+        if not last:
+            self.levels.append((size, path))
 
     def spans(self, docs: DataFrame) -> DataFrame:
-        """Repeated spans (doc_id, start, stop) of all documents added so far."""
-        scans = [self._read(path, kind) for path in self.scans for kind in ("span", "edge")]
-        seen = reduce(DataFrame.unionByName, scans)
-        edges = reduce(DataFrame.unionByName, [seen.where("kind = 'edge'"), *(x.where("crowd > 0") for x in self._indexed())])
-        edges = edges.groupBy("doc_id", "start").agg(F.max("crowd").alias("crowd"))
-        return repeats.context_spans(seen.where("kind = 'span'"), self.how).unionByName(repeats.edge_spans(docs, edges, self.how))
+        """Repeated spans (doc_id, start, stop) of all documents added so far.
+
+        The newest scan has seen every indexed suffix, so it alone tells which
+        grams occur in differing contexts, and how often.
+        """
+        settled = reduce(DataFrame.unionByName, [self._read(path, "span") for path in self.scans])
+        newest = self._read(self.scans[-1], "edge").unionByName(self._read(self.scans[-1], "suffix"))
+        edges = newest.where("crowd > 0").select("doc_id", "start", "crowd").distinct()
+        return repeats.context_spans(settled, self.how).unionByName(repeats.edge_spans(docs, edges, self.how))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3) -> DataFrame:
@@ -113,7 +112,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3
             part = part.where(F.col("doc_id") > low)
         if high is not None:
             part = part.where(F.col("doc_id") <= high)
-        arrays.add(part)
+        arrays.add(part, last=high is None)
     marked = repeats.with_spans(docs, arrays.spans(texts))
     fields = [f for f in marked.schema.fields if f.name != "spans"]
 
