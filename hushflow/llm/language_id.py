@@ -6,9 +6,9 @@ longest context that has seen it; shorter contexts are reached by escapes
 whose probability follows from the number of different successors (method C).
 The language that encodes a whole text in the fewest bits wins.
 
-Once counted, the statistics are frozen, so every context's code lengths,
-escapes included, are worked out once and laid out as a table.  Bytes that
-training never met, and rare ones beyond ``symbols``, share one symbol.
+Once counted, the statistics are frozen, so code lengths are worked out once
+for every byte seen after a context, in any language.  A byte new to a context
+costs that context's escape and its code length in the next shorter one.
 """
 
 from __future__ import annotations
@@ -30,104 +30,119 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Longest context, in bytes.
 ORDER = 2
-#: Different bytes that get a symbol of their own, besides one for all others.
-SYMBOLS = 63
+#: Symbols in a context: the bytes, from 1 on, and 0 for the places before a text.
+SYMBOLS = 257
 #: Prediction for a text without letters.
 UNDETERMINED = "und"
 
 
 @dataclass
-class ContextTrees:
-    """Frozen statistics: code lengths in bits by context and symbol, for each language."""
+class Contexts:
+    """The contexts of one length that occur in any language; a string is a context and the byte after it."""
 
-    languages: list[str]
-    symbol: np.ndarray  # of each byte
-    bits: np.ndarray    # (contexts * symbols, languages)
-    order: int
+    strings: np.ndarray   # sorted numbers of the strings
+    bits: np.ndarray      # (strings, languages): code length of a string's last byte
+    contexts: np.ndarray  # sorted numbers of the contexts
+    escape: np.ndarray    # (contexts, languages): bits to add to the shorter context's for any other byte
 
 
-def _folded(data: np.ndarray) -> np.ndarray:
-    return tb.LOWER[data]
+@dataclass
+class ContextTrees:
+    """Frozen statistics: code lengths for each language, by length of context."""
 
+    languages: list[str]
+    levels: list[Contexts]
 
-def _places(symbols: np.ndarray, offsets: np.ndarray, count: int, order: int) -> np.ndarray:
-    """Table row of each symbol after its context; before a text stands symbol 0."""
-    out, scale = symbols.copy(), count
+
+def _strings(data: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """The number of each byte's string of ``order`` + 1 symbols; shorter strings are its remainders."""
+    symbols = data.astype(np.int64) + 1
+    out, scale = symbols.copy(), SYMBOLS
     for back in range(1, order + 1):
         before = np.concatenate([np.zeros(back, np.int64), symbols])[:len(symbols)]
         for step in range(back):
             head = offsets[:-1] + step
             before[head[head < offsets[1:]]] = 0
         out += before * scale
-        scale *= count
+        scale *= SYMBOLS
     return out
 
 
-def _byte_symbols(texts: DataFrame, symbols: int) -> np.ndarray:
-    """Symbols 1 and up for the commonest bytes of the training texts; 0 for the rest."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, np.int64)
-        for batch in batches:
-            for _, data, _ in tb.text_slices(batch):
-                total += np.bincount(_folded(data), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["byte", "n"])
-
-    counts = texts.select("text").mapInArrow(run, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0").collect()
-    table = np.zeros(256, np.int64)
-    for rank, (byte, _) in enumerate(sorted(counts, key=lambda r: (-r.n, r.byte))[:symbols]):
-        table[byte] = rank + 1
-    return table
-
-
-def _code_lengths(counts: np.ndarray, order: int) -> np.ndarray:
-    """Bits of each symbol after each longest context, for counts of shape (symbols,) * (order + 1)."""
-    symbols = counts.shape[-1]
-    chance = np.full(symbols, 1 / symbols)
-    for depth in range(order + 1):
-        seen = counts.sum(axis=tuple(range(order - depth))) if depth < order else counts
-        total = seen.sum(axis=-1, keepdims=True)
-        kinds = (seen > 0).sum(axis=-1, keepdims=True)
-        below = np.broadcast_to(chance, seen.shape)
-        # Symbols seen in this context are excluded once the coder has escaped from it.
-        free = np.where(seen > 0, 0, below).sum(axis=-1, keepdims=True)
-        escape = np.where(free > 0, kinds / np.maximum(total + kinds, 1), 0)
-        found = seen / np.maximum(total + np.where(free > 0, kinds, 0), 1)
-        chance = np.where(total == 0, below, np.where(seen > 0, found, escape * below / np.where(free > 0, free, 1)))
-    return -np.log2(np.maximum(chance, 1e-12)).ravel()
-
-
-def train(texts: DataFrame, order: int = ORDER, symbols: int = SYMBOLS) -> ContextTrees:
+def train(texts: DataFrame, order: int = ORDER) -> ContextTrees:
     """Count the contexts of all rows of ``texts`` (text, lang) that have both."""
     texts = texts.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    symbol = _byte_symbols(texts, symbols)
-    count = symbols + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for piece, data, offsets in tb.text_slices(batch):
-                place = _places(symbol[_folded(data)], offsets, count, order)
-                lang = piece.column("lang").to_numpy(zero_copy_only=False)
-                for name in set(lang):
-                    own = np.repeat(lang == name, np.diff(offsets))
-                    total = totals.setdefault(name, np.zeros(count ** (order + 1), np.int64))
-                    total += np.bincount(place[own], minlength=len(total))
-        for name, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen), pa.array(total[seen])],
-                                             names=["lang", "place", "n"])
-
-    rows = (texts.mapInArrow(run, "lang string, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")))
-    found = rows.toPandas()  # at most symbols ** (order + 1) rows for each language
+            for piece, data, offsets in tb.text_slices(batch, limit=4 << 20):
+                names = piece.column("lang").dictionary_encode()
+                lang = np.repeat(names.indices.to_numpy().astype(np.int64), np.diff(offsets))
+                seen, n = np.unique(lang * SYMBOLS ** (order + 1) + _strings(data, offsets, order), return_counts=True)
+                lang, string = np.divmod(seen, SYMBOLS ** (order + 1))
+                yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(lang)), pa.array(string), pa.array(n)], names=["lang", "string", "n"])
+
+    rows = texts.mapInArrow(run, "lang string, string long, n long").groupBy("lang", "string").agg(F.sum("n").alias("n"))
+    found = rows.toPandas()  # one row for each string of order + 1 symbols that a language has
     languages = sorted(found["lang"].unique())
-    bits = np.empty((count ** (order + 1), len(languages)), np.float32)
+    strings = [np.unique(found["string"].to_numpy(np.int64))]
+    for depth in range(order, 0, -1):
+        strings.insert(0, np.unique(strings[0] % SYMBOLS ** depth))
+    strings[0] = np.arange(1, SYMBOLS)  # without a context, every byte has a code
+    shorter = [np.searchsorted(strings[d - 1], strings[d] % SYMBOLS ** d) if d else None for d in range(order + 1)]
+    levels, places = [], []
+    for own in strings:
+        contexts, place = np.unique(own // SYMBOLS, return_inverse=True)
+        places.append(place)
+        levels.append(Contexts(own, np.empty((len(own), len(languages)), np.float32), contexts, np.empty((len(contexts), len(languages)), np.float32)))
     for column, name in enumerate(languages):
         own = found[found["lang"] == name]
-        counts = np.zeros(len(bits))
-        counts[own["place"].to_numpy()] = own["n"].to_numpy()
-        bits[:, column] = _code_lengths(counts.reshape((count,) * (order + 1)), order)
-    return ContextTrees(languages, symbol, bits, order)
+        counts = [np.zeros(len(strings[order]))]
+        counts[0][np.searchsorted(strings[order], own["string"].to_numpy())] = own["n"].to_numpy()
+        for depth in range(order, 0, -1):
+            counts.insert(0, np.bincount(shorter[depth], counts[0], len(strings[depth - 1])))
+        bits = np.full(SYMBOLS - 1, np.log2(SYMBOLS - 1))
+        for depth, (level, place, n) in enumerate(zip(levels, places, counts, strict=True)):
+            below = bits[shorter[depth]] if depth else bits
+            bits, escape = _code_lengths(n, place, len(level.contexts), below)
+            level.bits[:, column], level.escape[:, column] = bits, escape
+    return ContextTrees(languages, levels)
+
+
+def _code_lengths(n: np.ndarray, context: np.ndarray, contexts: int, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bits of each string and of each context's escape, from counts and the bits in the next shorter context."""
+    total = np.bincount(context, n, contexts)
+    kinds = np.bincount(context, n > 0, contexts)
+    # Bytes seen in this context are excluded once the coder has escaped from it.
+    free = 1 - np.bincount(context, np.where(n > 0, np.exp2(-below), 0), contexts)
+    escapes = (kinds > 0) & (kinds < SYMBOLS - 1)
+    total += np.where(escapes, kinds, 0)
+    escape = np.log2(np.where(escapes, total * np.maximum(free, 1e-15) / np.maximum(kinds, 1), 1))
+    found = np.log2(np.maximum(total[context], 1) / np.maximum(n, 1))
+    return np.where(n > 0, found, escape[context] + below), escape
+
+
+def _among(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key in sorted ``known``, and whether it is there."""
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return at, known[at] == keys
+
+
+def code_lengths(trees: ContextTrees, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Bits of every byte of the texts in each language, of shape (bytes, languages)."""
+    order = len(trees.levels) - 1
+    string = _strings(data, offsets, order)
+    at, known = _among(string, trees.levels[order].strings)
+    bits = trees.levels[order].bits[at]
+    left = np.flatnonzero(~known)
+    bits[left] = 0
+    for depth in range(order, 0, -1):
+        context, known = _among(string[left] // SYMBOLS, trees.levels[depth].contexts)
+        bits[left[known]] += trees.levels[depth].escape[context[known]]
+        string[left] %= SYMBOLS ** depth
+        at, known = _among(string[left], trees.levels[depth - 1].strings)
+        bits[left[known]] += trees.levels[depth - 1].bits[at[known]]
+        left = left[~known]
+    return bits
 
 
 def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
@@ -139,23 +154,22 @@ def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     get ``und`` and score 0.
     """
     docs = docs.drop("lang_pred", "score", "has_letter")
-    spread = docs.sparkSession.sparkContext.broadcast(trees)  # size set by order, symbols and languages
+    spread = docs.sparkSession.sparkContext.broadcast(trees)  # size set by the strings that occur and the languages
     marked = docs.withColumn("has_letter", F.coalesce(F.col("text").cast("string").rlike("\\p{L}"), F.lit(False)))
     fields = list(docs.schema.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = spread.value
-        count = round(len(trees.bits) ** (1 / (trees.order + 1)))
         for batch in batches:
             for piece, data, offsets in tb.text_slices(batch, limit=1 << 18):
                 pred = np.full(piece.num_rows, UNDETERMINED, object)
                 score = np.zeros(piece.num_rows)
                 rows = np.flatnonzero(piece.column("has_letter").to_numpy(zero_copy_only=False))
                 if len(rows) and trees.languages:
-                    place = _places(trees.symbol[_folded(data)], offsets, count, trees.order)
+                    lengths = code_lengths(trees, data, offsets)
                     # Texts with letters aren't empty; bytes of others between them are cut off by their own bounds.
                     bounds = np.stack([offsets[rows], offsets[rows + 1]], axis=1).ravel()
-                    bits = np.add.reduceat(np.concatenate([trees.bits[place], np.zeros((1, len(trees.languages)), np.float32)]), bounds, axis=0, dtype=np.float64)[::2]
+                    bits = np.add.reduceat(np.concatenate([lengths, np.zeros((1, len(trees.languages)), np.float32)]), bounds, axis=0, dtype=np.float64)[::2]
                     best = bits.argmin(axis=1)
                     size = (offsets[rows + 1] - offsets[rows])[:, None]
                     excess = (bits - bits.min(axis=1, keepdims=True)) / size * np.minimum(size, 64)

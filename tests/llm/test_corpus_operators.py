@@ -206,6 +206,49 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [(r.lang_pred, r.score) for r in out if r.doc_id < 0] == [("und", 0.0)] * 3
 
 
+def test_code_lengths_are_those_of_the_counts(spark):
+    """Escapes by method C with exclusion, over bytes of several scripts."""
+    texts = [("abab ab ü\0", "aa"), ("Ab abba", "aa"), ("баба на ab", "bb"), ("", "bb")]
+    trees = language_id.train(spark.createDataFrame(texts, "text string, lang string"))
+    seen: dict = {}
+    for text, lang in texts:
+        symbols = [None, None, *text.encode()]
+        for at in range(2, len(symbols)):
+            for order in range(3):
+                seen.setdefault((lang, *symbols[at - order:at]), Counter())[symbols[at]] += 1
+
+    def chance(lang, context, byte):
+        if context is None:
+            return 1 / 256
+        counts, shorter = seen.get((lang, *context), Counter()), context[1:] if context else None
+        if byte in counts:
+            return counts[byte] / (counts.total() + len(counts))
+        if not counts:
+            return chance(lang, shorter, byte)
+        rest = 1 - sum(chance(lang, shorter, b) for b in counts)
+        return len(counts) / (counts.total() + len(counts)) * chance(lang, shorter, byte) / rest
+
+    tests = ["ab ба", "zü\0\0", "", "наA"]
+    data = np.frombuffer("".join(tests).encode(), np.uint8)
+    got = language_id.code_lengths(trees, data, np.cumsum([0, *(len(t.encode()) for t in tests)]))
+    want = []
+    for text in tests:
+        symbols = [None, None, *text.encode()]
+        want += [[-np.log2(chance(lang, tuple(symbols[at - 2:at]), symbols[at])) for lang in trees.languages] for at in range(2, len(symbols))]
+    assert np.allclose(got, want, atol=1e-4)
+
+
+def test_rare_languages_of_one_script_are_told_apart(spark):
+    """Two made-up languages in Cyrillic letters, each a hundredth of a corpus in Latin ones."""
+    draw = random.Random(4)
+    letters = {"la": "abcdefghijklmnopqrstuvwxyz0123456789.,;:!?()[]{}<>+-*/=%&#@$_|~^'\"", "xa": "абвгде", "xb": "жзийкл"}
+    make = lambda lang: " ".join("".join(draw.choices(letters[lang], k=5)) for _ in range(12))
+    rows = [(make(lang), lang) for lang, n in (("la", 980), ("xa", 10), ("xb", 10)) for _ in range(n)]
+    trees = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    tests = spark.createDataFrame([(make(lang), lang) for lang in ("xa", "xb") for _ in range(20)], "text string, lang string")
+    assert all(r.lang == r.lang_pred for r in language_id.predict(tests, trees).collect())
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://B.Example.NET/en/1?x", "https://example.net/de/1", "x://a.org/fr/9#f", "http://bnet/", "no address", None, "http://a.org?q"]
     rows = [(i, u) for i, u in enumerate(urls)] + [(1000 + i, f"http://h.org/{'ads' if i % 2 else 'news'}/{i}") for i in range(400)]
