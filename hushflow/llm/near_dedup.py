@@ -1,6 +1,6 @@
 """Near-duplicate documents by SuperMinHash, banding, verification and union-find.
 
-A document is its set of distinct two-word shingles.  SuperMinHash gives each
+A document is its set of distinct word shingles.  SuperMinHash gives each
 shingle one random permutation of the signature's slots and puts rank plus a
 random fraction into them, so the slots of one signature are correlated and
 vary less than independent ones; a document stops as soon as later ranks
@@ -33,6 +33,8 @@ from hushflow.plans.staging import written
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Words in a shingle: in the report, and when a corpus is thinned out.
+REPORT_WORDS, CORPUS_WORDS = 2, 5
 #: Linked documents share at least this percentage of their united shingles.
 PERCENT = 80
 #: Bands and slots per band: a pair at 80% is missed with a chance of about 1e-7.
@@ -41,19 +43,23 @@ BANDS, SLOTS = 40, 5
 SKETCH_WORDS = 8
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's distinct two-word shingles, and the text of each, in order.
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each text's distinct shingles of ``length`` words, and the text of each, in order.
 
-    A text of one word has that word as its only shingle.
+    A text of fewer words is its own only shingle.
     """
     data = tb.LOWER[data]
     starts, ends, first = tb.word_spans(tb.space_words(data), offsets)
     words = tb.word_hashes(data, starts, ends)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    both = text[:-1] == text[1:]
-    alone = np.diff(first)[text] == 1
-    shingles = np.concatenate([tb.pair(words[:-1], words[1:])[both], words[alone]])
-    text = np.concatenate([text[:-1][both], text[alone]])
+    size = np.minimum(np.diff(first), length)[text]
+    found, owner = [words[:0]], [text[:0]]
+    for n in np.unique(size).tolist():
+        last = len(words) - n + 1
+        whole = (size[:last] == n) & (text[:last] == text[n - 1:])
+        found.append(tb.run_hashes(words, n)[whole])
+        owner.append(text[:last][whole])
+    shingles, text = np.concatenate(found), np.concatenate(owner)
     order = np.lexsort((shingles, text))
     shingles, text = shingles[order], text[order]
     new = np.ones(len(text), bool)
@@ -94,13 +100,13 @@ def odd_sketch(items: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
     return sketch.reshape(owners, SKETCH_WORDS)
 
 
-def signatures(docs: DataFrame, bands: int, slots: int) -> DataFrame:
+def signatures(docs: DataFrame, bands: int, slots: int, length: int) -> DataFrame:
     """Per document: set size, a 128-bit fingerprint of the set, its band hashes and its odd sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, data, offsets in tb.text_slices(batch, limit=1 << 19):
-                items, owner = shingle_sets(data, offsets)
+                items, owner = shingle_sets(data, offsets, length)
                 size = np.bincount(owner, minlength=piece.num_rows).astype(np.int64)
                 prints = np.zeros((2, piece.num_rows), np.uint64)
                 for row, salt in enumerate((11, 13)):
@@ -119,19 +125,19 @@ def signatures(docs: DataFrame, bands: int, slots: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece, data, offsets in tb.text_slices(batch, "text_a"):
-                left, owner = shingle_sets(data, offsets)
+                left, owner = shingle_sets(data, offsets, length)
                 total = np.bincount(owner, minlength=piece.num_rows)
                 left = tb.pair(left, owner.astype(np.uint64))
                 common = np.zeros(piece.num_rows, np.int64)
                 row = 0
                 for other, data, offsets in tb.text_slices(piece, "text_b"):
-                    right, owner = shingle_sets(data, offsets)
+                    right, owner = shingle_sets(data, offsets, length)
                     hit = np.isin(tb.pair(right, (owner + row).astype(np.uint64)), left)
                     common[row:row + other.num_rows] = np.bincount(owner[hit], minlength=other.num_rows)
                     total[row:row + other.num_rows] += np.bincount(owner, minlength=other.num_rows)
@@ -179,10 +185,11 @@ def _cross_pairs(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFram
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS, slots: int = SLOTS) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS, slots: int = SLOTS, length: int = REPORT_WORDS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs``.
 
-    Documents are linked when their shingle sets reach ``percent``;
+    Documents are linked when their sets of ``length``-word shingles reach
+    ``percent``;
     ``component_id`` is the smallest doc_id that links lead to, and ``kept``
     is true for that document.  A null text, or one without words, has no
     shingles and no links.  A row without doc_id is kept and has no links;
@@ -190,7 +197,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS,
     and get one component if they are linked.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = written(signatures(docs, bands, slots), "shingle-sets")
+    sets = written(signatures(docs, bands, slots, length), "shingle-sets")
     same_set = ["set_a", "set_b", "n_shingles"]
     nodes = (sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same_set)
              .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
@@ -203,7 +210,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS,
     for compared in ("first pivot", "every pivot", "all"):
         mixed = _mixed(buckets, roots)
         pairs = _cross_pairs(mixed, sketches, percent) if compared == "all" else _pivot_pairs(mixed, compared == "every pivot")
-        links = confirmed(pairs, texts, percent)
+        links = confirmed(pairs, texts, percent, length)
         if roots is not None:
             links = links.union(roots.select("node", "root"))
         roots = components(links)
@@ -222,5 +229,5 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without near duplicates of a document with a smaller doc_id."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
+    dropped = near_duplicates(docs, length=CORPUS_WORDS).where("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

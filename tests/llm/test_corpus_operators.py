@@ -118,6 +118,16 @@ def test_a_group_of_copies_with_many_edits_loses_no_link(spark):
     assert 1 < len(set(root)) < len(root)
 
 
+def test_scattered_edits_do_not_make_a_corpus_document_a_near_duplicate(spark):
+    """Ten of 300 words differ: 88% of the two-word shingles are common, and 71% of those of five words."""
+    base = [f"w{i}" for i in range(300)]
+    edited = [f"n{i}" if i % 30 == 15 else w for i, w in enumerate(base)]
+    rows = [(1, " ".join(base)), (2, " ".join(edited)), (3, " ".join([*base, "end"])), (4, "a b c"), (5, "A b  c"), (6, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in near_dedup.keep_one_of_each_group(spark, docs, "").collect()) == [1, 2, 4, 6]
+    assert {r.doc_id for r in near_dedup.near_duplicates(docs).where("kept").collect()} == {1, 4, 6}
+
+
 def test_components_over_several_tasks(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in components.components(edges, share=9).collect()}
