@@ -162,18 +162,22 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "source", F.col("text").cast("string"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """Take each document 0 to ``most`` times, so that sources reach their target words.
 
     Adds ``size`` (words), ``source_size``, ``target`` and ``taken`` (words
-    taken, repeats counted) to doc_id and source.  Null sources are one source
+    taken, repeats counted) to doc_id, source and ``key``, a hash of the row.  Null sources are one source
     and come last; a null text has size 0 and is taken with 0 words.  Rows
     that share a doc_id are one document each, except that exact repeats of a
     row are taken equally often.  The same rows always give the same mix.
     """
     text = F.col("text").cast("string")
     sized = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                                n_words(text).alias("size"), F.xxhash64("doc_id", "source", text).alias("key")), "sizes")
+                                n_words(text).alias("size"), _row_key().alias("key")), "sizes")
     sizes = {s: n for s, n in sized.groupBy("source").agg(F.sum("size")).collect()}  # one row per source
     wanted = targets(sizes, weights, most)
     rate = target = F.lit(0.0)
@@ -189,15 +193,23 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     chosen = balanced_choice(units).where("chosen").select("key", F.lit(1).alias("extra"))
     copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
     return (rated.join(chosen, "key", "left")
-            .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * copies).cast("long").alias("taken")))
+            .select("doc_id", "source", "key", "size", "source_size", "target", (F.col("size") * copies).cast("long").alias("taken")))
 
 
 def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into the weighted mix of all sources."""
-    return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("source")
+    return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("source", "key")
 
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the number of times each is to be read."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("copies")).dropDuplicates(["doc_id"])
-    return docs.drop("copies").join(taken, "doc_id")
+    """The documents that the mix takes, with the number of times each is to be read.
+
+    Rows without doc_id, and rows that share one, are taken each by its own text.
+    """
+    docs = docs.drop("copies")
+    taken = (mix_sources(docs).where("taken > 0")
+             .select(F.col("key").alias("mix_key"), F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"),
+                     (F.col("taken") / F.col("size")).cast("int").alias("copies")).distinct())
+    same = ((_row_key() == F.col("mix_key")) & F.col("doc_id").cast("long").eqNullSafe(F.col("mix_id"))
+            & F.col("source").cast("string").eqNullSafe(F.col("mix_source")))
+    return docs.join(taken, same).select(*docs.columns, "copies")

@@ -191,6 +191,17 @@ def test_mix_reaches_targets(spark):
     assert sorted(out) == sorted(mixed.collect())
 
 
+def test_mixed_corpus_takes_each_row_by_its_own_text(spark):
+    """Rows without doc_id, and different texts that share one."""
+    rows = [(None if i % 3 else 7, f"t{i} " + "w " * (i * 7 % 50), f"s{i % 4}" if i % 9 else None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = {r.key: r.taken // r.size for r in mix_sources.mix_sources(docs).collect()}
+    keyed = docs.select("text", F.xxhash64("doc_id", "source", "text").alias("key")).collect()
+    got = {r.text: r.copies for r in mix_sources.mixed_corpus(spark, docs, "").collect()}
+    assert got == {r.text: sizes[r.key] for r in keyed if sizes[r.key]}
+    assert 0 < len(got) < len(rows)
+
+
 def test_archives_round_trip(spark, monkeypatch):
     pages = [(1, "http://a/%20\n", "é" * 100_000), (2, None, "same"), (3, "u", "same"), (4, "v", None), (5, "w", "")]
     rows = warc.archive_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
