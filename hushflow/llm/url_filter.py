@@ -3,13 +3,14 @@
 Each host has a tree of path segments.  Level by level, segments that say
 nothing of their own, such as article numbers, become the wildcard ``*``, and
 so do branches whose labelled pages are statistically like their siblings'.
-Only branches that differ stay apart.  A template is blocked when the smoothed
+Only branches that differ stay apart, at any depth.  A template is blocked when the smoothed
 share of good pages among its labelled ones is too small.
 """
 
 from __future__ import annotations
 
 import string
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from hushflow.plans.staging import written
 
 #: Host and path prefix with the verdict for the pages below; the longest rule that fits wins.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-#: Path segments that templates tell apart; what follows is one wildcard.
+#: Path segments that each have a place in a template; what follows is one wildcard, but for branches that differ.
 DEPTH = 4
 #: Labelled pages that a branch needs to be told from its siblings, and standard errors between them.
 MIN_LABELLED, APART = 20, 3.0
@@ -52,9 +53,15 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
 def add_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Add ``template`` to (host, path, good, ...); ``good`` is 1, 0 or null for unlabelled pages."""
     here = ["host", "template", "segment"]
-    rows = urls.withColumn("template", F.lit(""))
+    rows = urls.withColumns({"template": F.lit(""), "stem": F.lit(""), "stem_size": F.lit(0)})
     parts = F.split(F.regexp_replace("path", "^/", ""), "/")
-    for level in range(depth):
+    for level in count():
+        if level >= depth:
+            # A branch and its siblings need more than MIN_LABELLED labelled pages that go on.
+            further = rows.where((F.size(parts) > level) & F.col("good").isNotNull()).groupBy("host", "template").agg(F.count("*").alias("n"))
+            if further.where(F.col("n") > MIN_LABELLED).isEmpty():
+                break
+            rows = written(rows, "paths")
         rows = rows.withColumn("segment", F.try_element_at(parts, F.lit(level + 1)))
         branches = rows.where("segment IS NOT NULL AND good IS NOT NULL").groupBy(*here).agg(F.sum("good").alias("good"), F.count("*").alias("n"))
         level_sums = branches.groupBy("host", "template").agg(F.sum("good").alias("all_good"), F.sum("n").alias("all_n"))
@@ -65,9 +72,13 @@ def add_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
         apart = written(branches.where(F.col("n") >= MIN_LABELLED).join(level_sums, ["host", "template"])
                         .where((rest_n > 0) & differs).select(*here, F.col("segment").alias("own")), "branches")
         rows = rows.join(apart, here, "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.coalesce("own", F.lit("*"))))).drop("own")
-    more = F.size(parts) > depth
-    return rows.withColumn("template", F.when(more, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("segment")
+            "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.coalesce("own", F.lit("*")))))
+        # The stem ends at the last segment with a place of its own.
+        placed = F.col("segment").isNotNull() & (F.lit(level < depth) | F.col("own").isNotNull())
+        rows = rows.withColumns({"stem": F.when(placed, F.col("template")).otherwise(F.col("stem")),
+                                 "stem_size": F.when(placed, level + 1).otherwise(F.col("stem_size"))}).drop("own", "segment")
+    more = F.size(parts) > F.col("stem_size")
+    return rows.withColumn("template", F.when(more, F.concat("stem", F.lit("/**"))).otherwise(F.col("stem"))).drop("stem", "stem_size")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

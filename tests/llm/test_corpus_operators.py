@@ -283,6 +283,16 @@ def test_url_rules_and_templates(spark):
     assert (out[1399].template, out[1399].verdict, out[1398].verdict) == ("/ads/*", "block", "allow")
 
 
+@pytest.mark.parametrize("above", ["2024/05/17/a", "a/b/c/d/e/f"])
+def test_url_branches_part_at_any_depth(spark, above):
+    rows = [(i, f"http://h.org/{above}/{'ads' if i % 2 else 'news'}/{i}/x") for i in range(400)] + [(400, f"http://h.org/{above}/1/2/3")]
+    labels = [(i, i % 2 == 0) for i in range(300)]
+    out = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"),
+                                                       spark.createDataFrame(labels, "page_id long, good boolean")).collect()}
+    assert (out[399].verdict, out[398].verdict) == ("block", "allow")
+    assert out[399].template.endswith("/ads/**") and out[400].template == "/*/*/*/*/**"
+
+
 def test_section_tokens_add_up(docs):
     ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256, b"\n\n": 257, b" a": 258}
     for r in token_counts.count_tokens(docs, ranks).collect():
