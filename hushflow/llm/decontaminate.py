@@ -7,7 +7,8 @@ find every candidate: the window's prefix.  Candidates that would start before
 or end after the document are dropped by position and length, and the rest are
 compared with the whole window.
 
-The items are joined in blocks of bounded size.  A block's windows are sent to
+The windows and their prefixes are made in tasks over the items and written as
+a table.  Blocks of bounded size are loaded from it, one at a time, and sent to
 every task; the documents are read once for counting and once for joining per
 block, and never shuffled.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from hushflow.llm import text_bytes as tb
 from hushflow.plans.staging import written
+from hushflow.streaming.common import new_run_folder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -34,8 +37,11 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 #: A document is contaminated when at least 1/20 of its words are hit.
 HIT_SHARE = 20
-#: Bytes of item text whose windows are sent to the tasks at a time.
+#: Bytes of item text, on average, whose windows are sent to the tasks at a time.
 BLOCK_BYTES = 4 << 20
+#: Leading bits of a shingle's hash that tell most document shingles from those of items.
+FILTER_BITS = 22
+_WINDOWS = "block long, item long, words array<long>, prefix array<long>, place array<long>"
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,12 +66,6 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return tb.run_hashes(words, size)
 
 
-def _block_words(items: list[tuple[int, str]]) -> tuple[np.ndarray, np.ndarray]:
-    batch = pa.RecordBatch.from_pydict({"text": pa.array([t for _, t in items], pa.string())})
-    parts = [_words(data, offsets) for _, data, offsets in tb.text_slices(batch, limit=1 << 62)]
-    return parts[0]
-
-
 def _lookup(keys: np.ndarray, among: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Places in ``keys`` whose value is in sorted ``among``; ``bits`` rules most out first."""
     maybe = np.flatnonzero(bits[(keys >> np.uint64(44)).astype(np.int64)])
@@ -79,56 +79,74 @@ def _bits(keys: np.ndarray) -> np.ndarray:
     return bits
 
 
-def shingle_counts(docs: DataFrame, wanted: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """How often each wanted shingle (sorted, by its number of words) occurs in all documents."""
-    bits = {size: _bits(keys) for size, keys in wanted.items()}
+def item_words(items: DataFrame) -> DataFrame:
+    """Word and shingle hashes of each item with id and words, in order of the text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, data, offsets in tb.text_slices(batch):
+                words, first = _words(data, offsets)
+                own = [words[a:b] for a, b in zip(first, first[1:])]
+                grams = [_shingles(w, min(len(w), SHINGLE_WORDS)) if len(w) else w for w in own]
+                lists = [pa.array([tb.signed(x) for x in column], pa.list_(pa.int64())) for column in (own, grams)]
+                found = pa.RecordBatch.from_arrays([piece.column("item"), pa.array(np.diff(offsets)), *lists], names=["item", "n_bytes", "words", "grams"])
+                yield found.filter(pa.array(np.diff(first) > 0))
+
+    texts = items.select(F.col("item_id").cast("long").alias("item"), F.col("text").cast("string").alias("text")).where("item IS NOT NULL AND text IS NOT NULL")
+    return texts.mapInArrow(run, "item long, n_bytes long, words array<long>, grams array<long>").withColumn("row", F.monotonically_increasing_id())
+
+
+def shingle_counts(docs: DataFrame, grams: DataFrame) -> DataFrame:
+    """(gram, n): how often each of ``grams`` occurs in all documents; some others are counted too."""
+    heads = grams.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("head")).distinct().toArrow()  # at most 2 ** FILTER_BITS rows
+    bits = np.zeros(1 << FILTER_BITS, bool)
+    bits[heads.column("head").to_numpy()] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {size: np.zeros(len(keys), np.int64) for size, keys in wanted.items()}
         for batch in batches:
-            for _, data, offsets in tb.text_slices(batch):
+            for _, data, offsets in tb.text_slices(batch, limit=4 << 20):
                 words, _ = _words(data, offsets)
-                for size, keys in wanted.items():
-                    grams = _shingles(words, size)
-                    at = np.searchsorted(keys, grams[_lookup(grams, keys, bits[size])])
-                    totals[size] += np.bincount(at, minlength=len(keys))
-        for size, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(seen), size)), pa.array(seen), pa.array(counts[seen])], names=["size", "at", "n"])
-
-    found = docs.select("text").mapInArrow(run, "size long, at long, n long").groupBy("size", "at").agg(F.sum("n").alias("n"))
-    totals = {size: np.zeros(len(keys), np.int64) for size, keys in wanted.items()}
-    for size, at, n in found.collect():  # at most one row per item word of the block
-        totals[size][at] = n
-    return totals
-
-
-def rarest_first(docs: DataFrame, items: list[tuple[int, str]], window: int) -> Windows:
-    """The block's windows, each with its rarest shingle as prefix."""
-    words, first = _block_words(items)
-    item, start, size = [], [], []
-    for row, (name, _) in enumerate(items):
-        n = int(first[row + 1] - first[row])
-        if n:
-            begins = range(int(first[row]), int(first[row + 1]) - min(n, window) + 1)
-            item += [name] * len(begins)
-            start += begins
-            size += [min(n, window)] * len(begins)
-    item, start, size = (np.array(x, np.int64) for x in (item, start, size))
-    shingle = np.minimum(size, SHINGLE_WORDS)
-    wanted = {int(k): np.unique(_shingles(words, int(k))) for k in np.unique(shingle)}
-    counts = shingle_counts(docs, wanted)
-    prefix, place = np.zeros(len(item), np.uint64), np.zeros(len(item), np.int64)
-    for k, keys in wanted.items():
-        grams = _shingles(words, k)
-        rarity = counts[k][np.searchsorted(keys, grams)]
-        for w in np.flatnonzero(shingle == k):
-            choice = rarity[start[w]:start[w] + size[w] - k + 1]
-            place[w] = int(np.argmin(choice))
-            prefix[w] = grams[start[w] + place[w]]
+                for size in range(1, SHINGLE_WORDS + 1):
+                    found = _shingles(words, size)
+                    found, n = np.unique(found[bits[(found >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(tb.signed(found)), pa.array(n)], names=["gram", "n"])
+
+    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def rarest_first(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Each item's words and, for each of its windows, the rarest shingle and its place."""
+    grams = items.select("row", F.posexplode("grams").alias("at", "gram"))
+    counted = grams.join(shingle_counts(docs, grams), "gram", "left").select("row", F.struct("at", F.coalesce("n", F.lit(0)).alias("n")).alias("one"))
+    rarity = counted.groupBy("row").agg(F.array_sort(F.collect_list("one")).alias("all")).select("row", F.col("all.n").alias("rarity"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes, places = [], []
+            for words, grams, rarity in zip(*(batch.column(c) for c in ("words", "grams", "rarity")), strict=True):
+                inside = min(len(words), window) - (len(words) - len(grams))
+                place = np.lib.stride_tricks.sliding_window_view(rarity.values.to_numpy(), inside).argmin(axis=1)
+                places.append(place)
+                prefixes.append(grams.values.to_numpy()[np.arange(len(place)) + place])
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (prefixes, places)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("block", "item", "words")), *lists], names=["block", "item", "words", "prefix", "place"])
+
+    return items.join(rarity, "row").select("block", "item", "words", "grams", "rarity").mapInArrow(run, _WINDOWS)
+
+
+def load_windows(table: DataFrame, window: int) -> Windows:
+    """The windows of some items, from rows of ``rarest_first``."""
+    rows = table.toArrow().combine_chunks()
+    lists = {c: rows.column(c).combine_chunks() for c in ("words", "prefix", "place")}
+    flat = {c: x.flatten().to_numpy() for c, x in lists.items()}
+    n_words, n_windows = (np.array(lists[c].value_lengths(), np.int64) for c in ("words", "prefix"))
+    # An item's windows start at each of its first words.
+    start = np.arange(n_windows.sum()) + np.repeat(np.cumsum(n_words) - n_words - np.cumsum(n_windows) + n_windows, n_windows)
+    item = np.repeat(rows.column("item").to_numpy(), n_windows)
+    size = np.repeat(np.minimum(n_words, window), n_windows)
+    prefix = flat["prefix"].view(np.uint64)
     order = np.argsort(prefix, kind="stable")
-    return Windows(words, item[order], start[order], size[order], prefix[order], place[order])
+    return Windows(flat["words"].view(np.uint64), item[order], start[order], size[order], prefix[order], flat["place"][order])
 
 
 def _occurrences(words: np.ndarray, first: np.ndarray, windows: Windows, by_size, bits):
@@ -191,19 +209,6 @@ def _join_block(docs: DataFrame, windows: Windows) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def item_blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[int, str]]]:
-    """Items with text, in blocks of at most ``limit`` characters (one item at least)."""
-    block, size = [], 0
-    rows = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL AND text IS NOT NULL")
-    for name, text in rows.toLocalIterator():
-        if block and size + len(text) > limit:
-            yield block
-            block, size = [], 0
-        block.append((name, text))
-        size += len(text)
-    yield block
-
-
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, n_words, n_hit, items, contaminated) for each row of ``docs``.
 
@@ -213,20 +218,20 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     once.  Rows that share a doc_id are judged each by their own text.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    parts = []
-    for block in item_blocks(items, block_bytes):
-        found = rarest_first(docs, block, window) if block else None
-        if found is None or not len(found.item):
-            found = Windows(*(np.zeros(0, k) for k in (np.uint64, np.int64, np.int64, np.int64, np.uint64, np.int64)))
-        parts.append(found)
-    if len(parts) == 1:
-        hits = _join_block(docs, parts[0])
+    items = written(item_words(items), "items")
+    total = items.agg(F.sum("n_bytes")).first()[0] or 0
+    blocks = max(1, -(-total // block_bytes))
+    items = items.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
+    path = new_run_folder(docs.sparkSession, "windows")
+    rarest_first(docs, items, window).write.partitionBy("block").parquet(path)
+    table = docs.sparkSession.read.schema(_WINDOWS).parquet(path)
+    if blocks == 1:
+        hits = _join_block(docs, load_windows(table, window))
     else:
         # A row's hits from all blocks meet under the row's own key.
         keyed = written(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
-        hits = written(_join_block(keyed, parts[0]), "hits")
-        for part in parts[1:]:
-            hits = hits.union(written(_join_block(keyed, part), "hits"))
+        hits = reduce(DataFrame.union, (written(_join_block(keyed, load_windows(table.where(F.col("block") == block), window)), "hits")
+                                        for block in range(blocks)))
         hits = (hits.groupBy("row", "doc_id", "n_words")
                 .agg(F.flatten(F.collect_list("hits")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     # Spans are summed in order of their start, counting only what lies beyond the furthest end so far.

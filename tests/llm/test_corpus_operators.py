@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -158,6 +160,24 @@ def test_benchmark_hits(spark, docs, block):
         assert got[doc] == (len(words), sum(hit), sorted(found)), doc
 
 
+def test_benchmark_windows_are_loaded_a_block_at_a_time(spark, docs, monkeypatch):
+    """No block holds all items, and none is held once the next one is loaded."""
+    loaded, alive = [], []
+    load = decontaminate.load_windows
+
+    def watched(*args):
+        gc.collect()
+        alive.append(sum(ref() is not None for ref in loaded))
+        windows = load(*args)
+        loaded.append(weakref.ref(windows))
+        return windows
+
+    monkeypatch.setattr(decontaminate, "load_windows", watched)
+    items = spark.createDataFrame([(i, f"a{i} b c d") for i in range(40)], "item_id long, text string")
+    decontaminate.benchmark_hits(docs, items, block_bytes=100)
+    assert len(loaded) > 3 and max(alive) <= 1
+
+
 def test_text_counts(docs):
     rows = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs, docs.select("doc_id", F.lit(None).cast("boolean").alias("bad"))).collect()}
     for doc, text, *_ in corpus():
