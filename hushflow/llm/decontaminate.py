@@ -210,14 +210,16 @@ def _join_block(docs: DataFrame, windows: Windows) -> DataFrame:
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(doc_id, n_words, n_hit, items, contaminated) for each row of ``docs``.
+    """(doc_id, n_words, n_hit, items, contaminated, text_hash) for each row of ``docs``.
 
     ``n_hit`` counts the words inside any occurrence of an item's window,
     ``items`` lists the item ids found.  A null text has no words; an item
     without id, text or words has no window; items that share an id count
-    once.  Rows that share a doc_id are judged each by their own text.
+    once.  Rows that share a doc_id, or have none, are judged each by their own
+    text; ``text_hash``, the xxhash64 of the text, tells them apart.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
     items = written(item_words(items), "items")
     total = items.agg(F.sum("n_bytes")).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
@@ -232,7 +234,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
         keyed = written(docs.withColumn("row", F.monotonically_increasing_id()), "documents")
         hits = reduce(DataFrame.union, (written(_join_block(keyed, load_windows(table.where(F.col("block") == block), window)), "hits")
                                         for block in range(blocks)))
-        hits = (hits.groupBy("row", "doc_id", "n_words")
+        hits = (hits.groupBy("row", "doc_id", "text_hash", "n_words")
                 .agg(F.flatten(F.collect_list("hits")).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     # Spans are summed in order of their start, counting only what lies beyond the furthest end so far.
     new = F.aggregate(
@@ -240,7 +242,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
         lambda sofar, hit: F.struct((sofar.n + F.greatest(F.lit(0), hit.stop - F.greatest(hit.start, sofar.end))).alias("n"),
                                     F.greatest(sofar.end, hit.stop).alias("end")))
     n_hit = new.n.cast("long")
-    return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), "items").withColumn(
+    return hits.select("doc_id", "n_words", n_hit.alias("n_hit"), "items", "text_hash").withColumn(
         "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * HIT_SHARE >= F.col("n_words")))
 
 
@@ -254,5 +256,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which benchmark items make up less than a twentieth."""
-    bad = benchmark_hits(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    bad = benchmark_hits(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).where("contaminated")
+    bad = bad.select(F.col("doc_id").alias("gone"), "text_hash").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("gone")) & (F.xxhash64(F.col("text").cast("string")) == F.col("text_hash"))
+    return docs.join(bad, same, "left_anti").select(*docs.columns)

@@ -145,6 +145,11 @@ def code_lengths(trees: ContextTrees, data: np.ndarray, offsets: np.ndarray) ->
     return bits
 
 
+def as_arrays(trees: ContextTrees) -> tuple[list[str], list[tuple[np.ndarray, ...]]]:
+    """The statistics without the classes that hold them."""
+    return trees.languages, [(level.strings, level.bits, level.contexts, level.escape) for level in trees.levels]
+
+
 def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, replacing columns of these names.
 
@@ -154,12 +159,14 @@ def predict(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     get ``und`` and score 0.
     """
     docs = docs.drop("lang_pred", "score", "has_letter")
-    spread = docs.sparkSession.sparkContext.broadcast(trees)  # size set by the strings that occur and the languages
+    # Plain arrays, which workers can load without this package; their size is set by the strings that occur and the languages.
+    spread = docs.sparkSession.sparkContext.broadcast(as_arrays(trees))
     marked = docs.withColumn("has_letter", F.coalesce(F.col("text").cast("string").rlike("\\p{L}"), F.lit(False)))
     fields = list(docs.schema.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = spread.value
+        languages, levels = spread.value
+        trees = ContextTrees(languages, [Contexts(*level) for level in levels])
         for batch in batches:
             for piece, data, offsets in tb.text_slices(batch, limit=1 << 18):
                 pred = np.full(piece.num_rows, UNDETERMINED, object)

@@ -34,28 +34,48 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 #: Documents in one group of a flight.
 GROUP_ROWS = 5_000
+#: Up to so many sources, a table with a row for each is sent to every task.
+MOST_SENT = 100_000
 #: Documents of a source that are kept for the landing.
 LANDING_ROWS = 12
 _SCHEMA = "source string, grp long, key long, size double, chance double"
 
 
-def targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> dict[str | None, float]:
-    """Words wanted of each source: all words shared by weight, at most ``most`` times a source's size.
+def _by_source(rows: DataFrame, facts: DataFrame, sources: int) -> DataFrame:
+    """``rows`` with the other columns of ``facts``, which has one row for each of so many sources."""
+    facts = facts.withColumnRenamed("source", "its_source")
+    facts = F.broadcast(facts) if sources <= MOST_SENT else facts
+    return rows.join(facts, F.col("source").eqNullSafe(F.col("its_source")), "left").drop("its_source")
 
-    What a source cannot take is shared again among the others by weight.
+
+def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
+    """(source, source_size, target) from rows with source and size, one row per source.
+
+    ``target`` is the words wanted of a source: all words shared by weight, at
+    most ``most`` times its size.  What a source cannot take is shared again
+    among the others by weight, so all others get the same words per weight.
     """
-    names = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
-    total, out, open_ = float(sum(sizes.values())), {}, list(names)
-    while open_:
-        left = total - sum(out.values())
-        share = {s: left * weight[s] / sum(weight[x] for x in open_) for s in open_}
-        full = [s for s in open_ if share[s] > most * sizes[s]]
-        if not full:
-            return out | share
-        out |= {s: float(most * sizes[s]) for s in full}
-        open_ = [s for s in open_ if s not in full]
-    return out
+    order = F.col("source").asc_nulls_last()
+    # An id holds the number of its partition and the row's place there.
+    sources = written(sized.groupBy("source").agg(F.sum("size").alias("source_size")).repartitionByRange(order).sortWithinPartitions(order)
+                      .withColumn("id", F.monotonically_increasing_id()), "sources")
+    before, offsets = 0, []
+    for part, n in sorted(sources.groupBy(F.shiftright("id", 33)).count().collect()):  # one row per partition
+        offsets.append((part, before))
+        before += n
+    parts = sized.sparkSession.createDataFrame(offsets, "part long, before long")
+    place = F.col("before") + F.col("id").bitwiseAND((1 << 33) - 1)
+    weight = F.get(F.array(*map(F.lit, weights)), (place % len(weights)).cast("int"))
+    weighed = written(sources.join(F.broadcast(parts), F.shiftright("id", 33) == F.col("part"))
+                      .select("source", "source_size", (most * F.col("source_size")).cast("double").alias("cap"), weight.alias("weight")), "weights")
+    level, full = 0.0, -1
+    while True:
+        capped = F.col("cap") < level * F.col("weight")
+        total, taken, open_, now = weighed.agg(F.sum("source_size"), F.sum(F.when(capped, F.col("cap")).otherwise(0.0)),
+                                               F.sum(F.when(capped, 0.0).otherwise(F.col("weight"))), F.count_if(capped)).first()
+        if now == full or not open_:
+            return weighed.select("source", "source_size", F.least("cap", level * F.col("weight")).alias("target"))
+        level, full = (total - taken) / open_, now
 
 
 def fly(chance: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -135,21 +155,16 @@ def _flight(rows: DataFrame, last: bool) -> DataFrame:
     return rows.repartition("grp").sortWithinPartitions("grp", F.desc("size"), "key").select("source", "grp", "key", "size", "chance").mapInArrow(run, _SCHEMA)
 
 
-def _grouped(rows: DataFrame, counts: dict[str | None, int], group_rows: int) -> DataFrame:
-    """Deal each source's rows to groups of about ``group_rows``."""
-    groups = F.lit(1)
-    for source, n in counts.items():
-        groups = F.when(F.col("source").eqNullSafe(F.lit(source)), max(1, round(n / group_rows))).otherwise(groups)
-    return rows.withColumn("grp", F.xxhash64("source", F.pmod(F.xxhash64("key"), groups)))
-
-
 def balanced_choice(rows: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Choose rows (source, key, size, chance) by the cube method; returns source, key and chosen."""
     done = []
     while True:
-        counts = {s: n for s, n in rows.groupBy("source").count().collect()}  # one row per source
-        last = all(round(n / group_rows) <= 1 for n in counts.values())
-        flown = written(_flight(_grouped(rows, counts, group_rows), last), "flight")
+        # Each source's rows are dealt to groups of about ``group_rows``.
+        groups = written(rows.groupBy("source").agg(F.greatest(F.lit(1), F.round(F.count("*") / group_rows)).cast("long").alias("groups")), "groups")
+        sources, most = groups.agg(F.count("*"), F.max("groups")).first()
+        last = (most or 1) == 1
+        dealt = _by_source(rows, groups, sources).withColumn("grp", F.xxhash64("source", F.pmod(F.xxhash64("key"), F.col("groups"))))
+        flown = written(_flight(dealt, last), "flight")
         open_ = (F.col("chance") > 1e-9) & (F.col("chance") < 1 - 1e-9)
         done.append(flown.where(~open_).select("source", "key", (F.col("chance") > 0.5).alias("chosen")))
         if last:
@@ -178,16 +193,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     text = F.col("text").cast("string")
     sized = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                                 n_words(text).alias("size"), _row_key().alias("key")), "sizes")
-    sizes = {s: n for s, n in sized.groupBy("source").agg(F.sum("size")).collect()}  # one row per source
-    wanted = targets(sizes, weights, most)
-    rate = target = F.lit(0.0)
-    source_size = F.lit(0)
-    for source, n in sizes.items():
-        here = F.col("source").eqNullSafe(F.lit(source))
-        target = F.when(here, F.lit(wanted[source])).otherwise(target)
-        source_size = F.when(here, F.lit(n)).otherwise(source_size)
-        rate = F.when(here, F.lit(min(float(most), wanted[source] / n if n else 0.0))).otherwise(rate)
-    rated = sized.withColumns({"source_size": source_size.cast("long"), "target": target, "rate": rate})
+    sources = written(source_targets(sized, weights, most), "targets")
+    rate = F.when(F.col("source_size") > 0, F.least(F.lit(float(most)), F.col("target") / F.col("source_size"))).otherwise(0.0)
+    rated = _by_source(sized, sources, sources.count()).withColumn("rate", rate)
     units = (rated.where("size > 0").dropDuplicates(["key"])
              .select("source", "key", F.col("size").cast("double").alias("size"), (F.col("rate") - F.floor("rate")).alias("chance")))
     chosen = balanced_choice(units).where("chosen").select("key", F.lit(1).alias("extra"))

@@ -118,11 +118,11 @@ def signatures(docs: DataFrame, bands: int, slots: int, length: int) -> DataFram
                 lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1]), pa.int32()), pa.array(tb.signed(x).ravel()))
                          for x in (key, odd_sketch(items, owner, piece.num_rows))]
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(size), pa.array(tb.signed(prints[0])), pa.array(tb.signed(prints[1])), *lists],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+                    [piece.column("doc_id"), piece.column("text_hash"), pa.array(size), pa.array(tb.signed(prints[0])), pa.array(tb.signed(prints[1])), *lists],
+                    names=["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, bands array<long>, sketch array<long>")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, length: int) -> DataFrame:
@@ -173,7 +173,7 @@ def _cross_pairs(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFram
 
     Nodes that share several buckets are a pair in the one with the lowest hash only.
     """
-    sizes = rows.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max_by("root", "count").alias("main"))
+    sizes = rows.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
     rows = rows.join(sizes, "bucket").join(sketches, ["node", "size"])
     a, b = rows.where("root <> main").alias("a"), rows.alias("b")
     differ = sum(F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS))
@@ -186,7 +186,7 @@ def _cross_pairs(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFram
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS, slots: int = SLOTS, length: int = REPORT_WORDS) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of ``docs``.
+    """(doc_id, n_shingles, component_id, kept, text_hash) for each row of ``docs``.
 
     Documents are linked when their sets of ``length``-word shingles reach
     ``percent``;
@@ -194,7 +194,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS,
     is true for that document.  A null text, or one without words, has no
     shingles and no links.  A row without doc_id is kept and has no links;
     rows that share a doc_id are one document each, judged by their own text,
-    and get one component if they are linked.  Other columns are ignored.
+    and get one component if they are linked; ``text_hash``, the xxhash64 of
+    the text, tells them apart.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = written(signatures(docs, bands, slots, length), "shingle-sets")
@@ -219,7 +220,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS,
     found = sets.drop("bands", "sketch").join(class_, same_set, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (found.withColumn("component_id", component)
-            .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+            .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_hash"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +229,10 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without near duplicates of a document with a smaller doc_id."""
-    dropped = near_duplicates(docs, length=CORPUS_WORDS).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without near duplicates of a document with a smaller doc_id.
+
+    Of rows that share a doc_id, each stays or goes by its own text.
+    """
+    dropped = near_duplicates(docs, length=CORPUS_WORDS).where("NOT kept").select(F.col("doc_id").alias("gone"), "text_hash").distinct()
+    same = (F.col("doc_id").cast("long") == F.col("gone")) & (F.xxhash64(F.col("text").cast("string")) == F.col("text_hash"))
+    return docs.join(dropped, same, "left_anti").select(*docs.columns)

@@ -88,7 +88,7 @@ class SuffixArrays:
         return repeats.context_spans(settled, self.how).unionByName(repeats.edge_spans(docs, edges, self.how))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3, whole_characters: bool = False) -> DataFrame:
     """Cut every byte covered by a ``min_bytes``-byte string that also starts earlier.
 
     ``docs`` needs doc_id and text; other columns pass through unless named
@@ -96,7 +96,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3
     ``n_removed`` and ``n_spans``.  Earlier means a smaller doc_id, or an
     earlier place in the same document.  A null text is empty.  A row without
     doc_id is returned whole and matches nothing; rows that share a doc_id
-    count as one document, and what one loses all lose.
+    count as one document, and what one loses all lose.  With
+    ``whole_characters`` a character that loses a byte goes as a whole.
     """
     spark = docs.sparkSession
     how = Repeats(length=min_bytes, gram=max(1, min_bytes // 3), words=False, within=True)
@@ -123,8 +124,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3
                 keep = np.ones(len(data) + 1, np.int8)
                 for a, b in zip((offsets[row] + start).tolist(), (offsets[row] + stop).tolist(), strict=True):
                     keep[a:b] = 0
-                body = data[keep[:-1].astype(bool)]
-                removed = np.bincount(row, stop - start, minlength=piece.num_rows).astype(np.int64)
+                keep = keep[:-1]
+                if whole_characters and len(data):
+                    first = np.flatnonzero((data & 0xC0) != 0x80)  # bytes that begin a character
+                    keep = np.repeat(np.minimum.reduceat(keep, first), np.diff(first, append=len(data)))
+                body = data[keep.astype(bool)]
+                removed = np.diff(offsets) - np.diff(np.concatenate([[0], np.cumsum(keep, dtype=np.int64)])[offsets])
                 ends = np.concatenate([[0], np.cumsum(np.diff(offsets) - removed)])
                 kept = pa.Array.from_buffers(pa.large_binary(), piece.num_rows, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(body)])
                 yield pa.RecordBatch.from_arrays(
@@ -143,12 +148,8 @@ def repeated_string_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the strings of 100 bytes seen earlier; those left empty by it go.
-
-    Bytes of a character that a cut left incomplete are dropped with it.
-    """
-    cut = remove_repeats(docs)
-    whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.replace(whole, F.lit("\ufffd"), F.lit("")))
+    """Documents without the strings of 100 bytes seen earlier; those left empty by it go."""
+    cut = remove_repeats(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     cut = cut.where("n_removed = 0 OR n_removed < n_bytes").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
     return cut.select(*docs.columns)

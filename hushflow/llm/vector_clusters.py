@@ -31,17 +31,17 @@ def whole_vectors(rows: DataFrame, components: int) -> DataFrame:
 
 
 def nearest(centroids: list[list[int]]) -> Column:
-    """(distance, cluster) of the nearest centroid; the smaller number wins a tie.
+    """(distance, cluster) of the nearest centroid, less the vector's ``square``; the smaller number wins a tie.
 
     |v - c|^2 is summed as |v|^2 + |c|^2 + v * (-2 c), one product a component.
     """
-    def distance(centroid: list[int]) -> Column:
-        twice = F.array(*[F.lit(-2 * c).cast("long") for c in centroid])
-        start = F.lit(sum(c * c for c in centroid)).cast("long")
-        return F.aggregate(F.zip_with("whole", twice, lambda x, y: x * y), start, lambda total, x: total + x)
-
-    best = F.array_min(F.array(*[F.struct(distance(c).alias("distance"), F.lit(i).alias("cluster")) for i, c in enumerate(centroids)]))
-    return best
+    best = []
+    for cluster, centroid in enumerate(centroids):
+        twice = ", ".join(f"{-2 * c}L" for c in centroid)
+        distance = f"aggregate(zip_with(whole, array({twice}), (x, y) -> x * y), {sum(c * c for c in centroid)}L, (total, x) -> total + x)"
+        best.append(f"struct({distance} AS distance, {cluster} AS cluster)")
+    # One text: built from single column functions, this many literals take the driver longer than the vectors take the cluster.
+    return F.expr(f"array_min(array({', '.join(best)}))")
 
 
 def first_centroids(vectors: DataFrame, clusters: int, seed: int) -> list[list[int]]:
@@ -52,7 +52,7 @@ def first_centroids(vectors: DataFrame, clusters: int, seed: int) -> list[list[i
 
 def moved_centroids(vectors: DataFrame, centroids: list[list[int]]) -> list[list[int]]:
     """Each centroid as the floored mean of the vectors nearest to it; one without vectors stays."""
-    sums = [F.sum(F.get("whole", F.lit(i))).alias(f"c{i}") for i in range(len(centroids[0]))]
+    sums = [F.expr(f"sum(whole[{i}]) AS c{i}") for i in range(len(centroids[0]))]
     placed = vectors.select("whole", nearest(centroids)["cluster"].alias("cluster"))
     out = list(centroids)
     for row in placed.groupBy("cluster").agg(F.count("*").alias("n"), *sums).collect():  # one row per cluster

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gc
 import hashlib
+import pickle
 import random
 import re
 import weakref
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hushflow.llm import (components, decontaminate, language_id, mix_sources, near_dedup, passage_dedup, quality_rules,
                           repeats, suffix_dedup, text_bytes, token_counts, url_filter, warc)
+from hushflow.streaming.common import new_run_folder
 
 DOCS = "doc_id long, text string, source string, kept string, rule string"
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -130,6 +132,35 @@ def test_scattered_edits_do_not_make_a_corpus_document_a_near_duplicate(spark):
     assert {r.doc_id for r in near_dedup.near_duplicates(docs).where("kept").collect()} == {1, 4, 6}
 
 
+def test_components_of_equal_size_settle_alike_in_any_order(spark):
+    """Two components of a bucket hold as many documents: the main one doesn't depend on the order of rows."""
+    sketch = [0] * near_dedup.SKETCH_WORDS
+    rows = [(9, node, 10, root) for node, root in ((1, 1), (2, 2), (3, 3), (4, 3), (5, 1))]
+    sketches = spark.createDataFrame([(node, 10, sketch, [9]) for _, node, _, _ in rows], "node long, size long, sketch array<long>, bands array<long>")
+    found = [sorted(map(tuple, near_dedup._cross_pairs(spark.createDataFrame(some, "bucket long, node long, size long, root long"), sketches, 80).collect()))
+             for some in (rows, rows[::-1], rows[2:] + rows[:2])]
+    assert found[0] == found[1] == found[2]
+    assert {frozenset(p) for p in found[0]} == {frozenset(p) for p in ((1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (2, 5), (3, 5), (4, 5))}
+
+
+def test_corpus_stages_judge_each_row_by_its_own_text(spark):
+    """Rows that share a doc_id or have none, and texts that hold a replacement character of their own."""
+    say = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage, item = say("é", 60), say("item", 20)
+    rows = [(1, say("a", 40)), (2, say("a", 40)), (2, say("b", 40)), (None, say("a", 40)), (None, item), (3, item), (3, say("c", 40)),
+            (4, passage), (5, "own \ufffd mark " + passage[1:] + " end"), (6, "x ĩ" + passage[1:] + " y")]  # ĩ and é end in the same byte
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.lit(0).cast("long"))
+    kept = Counter((r.doc_id, r.text) for r in near_dedup.keep_one_of_each_group(spark, docs, "").collect())
+    assert Counter(rows) - kept == Counter([(2, say("a", 40)), *rows[8:]])
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    folder = new_run_folder(spark, "items")
+    items.write.parquet(f"{folder}/benchmark.parquet")
+    clean = Counter((r.doc_id, r.text) for r in decontaminate.drop_contaminated(spark, docs, folder).collect())
+    assert Counter(rows) - clean == Counter([(None, item), (3, item)])
+    cut = {r.doc_id: r.text for r in suffix_dedup.cut_repeated_strings(spark, docs.where("doc_id > 3"), "").collect()}
+    assert cut == {4: passage, 5: "own \ufffd mark  end", 6: "x  y"}
+
+
 def test_components_over_several_tasks(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in components.components(edges, share=9).collect()}
@@ -198,19 +229,46 @@ def test_rules_find_a_planted_conjunction():
     assert (found == bad).mean() > 0.97
 
 
-def test_mix_reaches_targets(spark):
-    rows = [(i, "w " * (1 + i * 7 % 50), f"s{i % 4}" if i % 9 else None) for i in range(3000)] + [(9000, None, "s0")]
+def shared_by_weight(sizes):
+    """Target words of each source: what one can't take goes to the others by weight."""
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    target, left = {}, dict(weight)
+    while left:
+        rest, whole = sum(sizes.values()) - sum(target.values()), sum(left.values())
+        full = [s for s in left if rest * weight[s] / whole > 3 * sizes[s]]
+        target |= {s: 3 * sizes[s] if full else rest * weight[s] / whole for s in full or left}
+        left = {s: w for s, w in left.items() if s not in target}
+    return target
+
+
+@pytest.mark.parametrize("sent", [100_000, 0])
+def test_mix_reaches_targets(spark, monkeypatch, sent):
+    monkeypatch.setattr(mix_sources, "MOST_SENT", sent)
+    rows = [(i, "w " * (1 + i * 7 % 50), f"s{i % 4}" if i % 9 else None) for i in range(3000)] + [(9000, None, "s0"), (9001, "few words", "é"), (9002, "", "z")]
     mixed = mix_sources.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     out = mixed.collect()
-    assert len(out) == 3001 and all(r.taken <= 3 * r.size for r in out)
-    taken, target = Counter(), {}
+    assert len(out) == len(rows) and all(r.taken <= 3 * r.size for r in out)
+    sizes, taken = Counter(), Counter()
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
     for r in out:
         taken[r.source] += r.taken
-        target[r.source] = r.target
-    assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in target)
+    target = shared_by_weight(sizes)
+    assert target["é"] == 6 and target["z"] == 0
+    for r in out:
+        assert r.source_size == sizes[r.source] and abs(r.target - target[r.source]) < 1e-6
+    assert all(abs(taken[s] - target[s]) <= max(0.01 * target[s], 2) for s in target)
     assert sorted(out) == sorted(mixed.collect())
 
 
+def test_mix_of_ten_thousand_sources(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "repeat('w ', int(1 + id % 9)) AS text", "concat('s', id % 10000) AS source")
+    facts = {r.source: (r.source_size, r.target) for r in mix_sources.mix_sources(rows).collect()}
+    sizes = {f"s{i}": 2 + i % 9 + (i + 10_000) % 9 for i in range(10_000)}
+    want = shared_by_weight(sizes)
+    assert all(facts[s][0] == sizes[s] and abs(facts[s][1] - want[s]) < 1e-6 for s in sizes)
+
+
 def test_mixed_corpus_takes_each_row_by_its_own_text(spark):
     """Rows without doc_id, and different texts that share one."""
     rows = [(None if i % 3 else 7, f"t{i} " + "w " * (i * 7 % 50), f"s{i % 4}" if i % 9 else None) for i in range(600)]
@@ -245,6 +303,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     out = language_id.predict(tests, trees).collect()
     assert sum(r.lang == r.lang_pred for r in out if r.doc_id >= 0) >= 195
     assert [(r.lang_pred, r.score) for r in out if r.doc_id < 0] == [("und", 0.0)] * 3
+    assert b"hushflow" not in pickle.dumps(language_id.as_arrays(trees))  # workers may not have the package
 
 
 def test_code_lengths_are_those_of_the_counts(spark):
