@@ -201,7 +201,8 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
                 texts = [t or "" for t in piece.column("text").to_pylist()]
                 ids, stops = pieces.encode(texts)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, stops), pa.int32()), pa.array(ids, pa.int32()))
-                own = lists.to_pylist()
+                flat = ids.tolist()
+                own = [flat[a:b] for a, b in zip([0, *stops.tolist()], stops.tolist())]
                 agrees = [a == b for a, b in zip(own, pieces.library.encode(texts, add_eos=True, num_threads=1), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [*(piece.column(f.name) for f in fields), lists, pa.array(pieces.library.decode(own, num_threads=1), pa.string()), pa.array(agrees)],

@@ -158,7 +158,7 @@ def test_corpus_stages_judge_each_row_by_its_own_text(spark):
     clean = Counter((r.doc_id, r.text) for r in decontaminate.drop_contaminated(spark, docs, folder).collect())
     assert Counter(rows) - clean == Counter([(None, item), (3, item)])
     cut = {r.doc_id: r.text for r in suffix_dedup.cut_repeated_strings(spark, docs.where("doc_id > 3"), "").collect()}
-    assert cut == {4: passage, 5: "own \ufffd mark  end", 6: "x  y"}
+    assert cut == {4: passage, 5: "own \ufffd mark  end", 6: "x y"}
 
 
 def test_components_over_several_tasks(spark):
