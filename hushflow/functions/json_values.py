@@ -34,9 +34,10 @@ _END_MARKER = "\\u0000end-of-text"
 
 def with_sentinels(text: Column) -> Column:
     """Swap non-finite number literals for sentinel strings that any JSON parser accepts."""
-    # \x01 can't stand in JSON text, so it can mark what each match held.
+    # \x01 can't stand in JSON text, so it can mark what each match held; a text that has it stays as it is, and invalid.
     marked = F.regexp_replace(text, _STRING_OR_NON_FINITE, "$1$2\x01$3\x01")
-    return F.regexp_replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01([^\x01]*)\x01", '"\\\\u0000nonfinite:$1"')
+    swapped = F.regexp_replace(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01([^\x01]*)\x01", '"\\\\u0000nonfinite:$1"')
+    return F.when(text.contains("\x01"), text).otherwise(swapped)
 
 
 def _parsed_in_array(text: Column) -> Column:

@@ -173,11 +173,6 @@ def open_bursts(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF) -> DataFra
     return C.open_bursts(written_events(spark, data_dir), as_of, seq=SEQ)
 
 
-def flush_bursts(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
-    """Partial records of every burst open at ``as_of``, as a shutdown emits them."""
-    return C.flush_bursts(written_events(spark, data_dir), as_of, seq=SEQ)
-
-
 def conflation_summary(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
     """The live engine's counters at ``as_of``."""
     return C.conflation_summary(written_events(spark, data_dir), as_of, seq=SEQ)

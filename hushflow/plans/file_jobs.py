@@ -8,6 +8,8 @@ is read twice: every copy counts.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from hushflow.functions.timestamps import utc_date
 from hushflow.operators import conflate as C
 from hushflow.operators.rows import keep_if
 from hushflow.plans import feed_jobs
+from hushflow.sinks.parts import read_parts
 from hushflow.sinks.writers import write_by_date
 from hushflow.sources.landed_files import file_elements, labelled_elements, read_landed_files
 from hushflow.streaming.common import new_run_folder
@@ -110,15 +113,18 @@ def history_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_backfill_bursts(spark: SparkSession, data_dir: str, gap_seconds: float = 30.0,
-                            output: str | None = None) -> DataFrame:
+                            output: str | None = None, days: tuple[date, date] | None = None) -> DataFrame:
     """30-second bursts rebuilt from feed history and landed files, written by day.
 
-    ``output`` is the table to rebuild days of, a new one by default.  Returns
-    the table.
+    ``output`` is the table to rebuild days of, a new one by default, and
+    ``days`` are the first and last day rebuilt, by default those with bursts.
+    Returns the table.
     """
     bursts = C.conflate_bursts(history_events(spark, data_dir), gap_seconds,
                                seq=("source_rank", "seq_a", "seq_b"))
     bursts = bursts.withColumn("burst_date", utc_date(F.col("first_event_timestamp")))
     output = output or new_run_folder(spark, "bursts-by-day")
-    write_by_date(bursts, output)
-    return spark.read.schema(bursts.schema).parquet(output)
+    if days:
+        bursts = bursts.where(F.col("burst_date").between(*days))
+    write_by_date(bursts, output, days=days)
+    return read_parts(spark, output, bursts.schema)

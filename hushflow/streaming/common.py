@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hushflow.sinks.files import list_names
+
 BATCH_PREFIX = "batch="
 
 
@@ -45,42 +47,37 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``<data_dir>/<table>*.parquet``, files or folders of part files."""
+    """A file stream over ``<data_dir>/<table>.parquet``, one file or a folder where part files land."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{data_dir}/{table}*.parquet")
+    return reader.parquet(f"{data_dir}/{table}.parque[t]")  # a pattern, as Spark streams no single file by its plain name
 
 
-def batch_path(root: str, name: str, batch_id: int) -> str:
+def batch_path(root: str, name: str, batch_id: float) -> str:
     return f"{root}/{name}/{BATCH_PREFIX}{batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, name: str, batch_id: float) -> None:
     """Write one micro-batch's output, replacing an earlier attempt of the same batch."""
     df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def batch_ids(spark: SparkSession, root: str, name: str) -> list[float]:
+    """Batch ids written under ``root/name``, ascending."""
+    ids = [leaf.removeprefix(BATCH_PREFIX) for leaf in list_names(spark, f"{root}/{name}") if leaf.startswith(BATCH_PREFIX)]
+    return sorted(float(i) if "." in i else int(i) for i in ids)
+
 
+def step_after(last: float) -> float:
+    """The id of a step taken between two runs of a stream, after batch or step ``last``.
 
-def batch_ids(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Batch ids written under ``root/name``, ascending."""
-    fs, hpath = _fs(spark, f"{root}/{name}")
-    if not fs.exists(hpath):
-        return []
-    ids = []
-    for status in fs.listStatus(hpath):
-        leaf = status.getPath().getName()
-        if leaf.startswith(BATCH_PREFIX):
-            ids.append(int(leaf[len(BATCH_PREFIX):]))
-    return sorted(ids)
-
-
-def latest_before(spark: SparkSession, root: str, name: str, batch_id: int) -> str | None:
+    A stream numbers its batches itself, so such steps count in thousandths.
+    """
+    return round(last + 0.001, 3)
+
+
+def latest_before(spark: SparkSession, root: str, name: str, batch_id: float) -> str | None:
     """Path of the newest batch output strictly before ``batch_id``, if any."""
     earlier = [b for b in batch_ids(spark, root, name) if b < batch_id]
     return batch_path(root, name, earlier[-1]) if earlier else None

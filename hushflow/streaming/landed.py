@@ -8,8 +8,8 @@ file_id, position)``), so folding batch by batch gives exactly the file run
 over all files so far.  ``conflation_timestamp`` is the landing time of the
 newest file that changed the record, which keeps replays deterministic.
 
-The keyed output is rewritten per batch id; a table format with ``MERGE``
-would let a very large keyed table be updated in place instead.
+The keyed output is kept in hash buckets (see :mod:`hushflow.sinks.parts`), and
+a batch rewrites only the buckets of the keys it brings.
 """
 
 from __future__ import annotations
@@ -18,29 +18,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hushflow.operators.rows import keep_if
+from hushflow.sinks.parts import merge_buckets, read_parts
 from hushflow.sources.landed_files import FILES_SCHEMA, labelled_elements
-from hushflow.streaming.common import (
-    batch_ids,
-    batch_path,
-    latest_before,
-    run_to_end,
-    table_stream,
-    write_batch,
-)
+from hushflow.streaming.common import run_to_end, table_stream, write_batch
 
 STATE_SCHEMA = (
     "id STRING, first_event_timestamp TIMESTAMP, last_event_timestamp TIMESTAMP, "
     "total_events BIGINT, latest STRUCT<ts: TIMESTAMP, file_id: BIGINT, position: INT, "
     "payload: STRING>, conflation_timestamp TIMESTAMP"
 )
-RECORD_COLUMNS = ("id", "first_event_timestamp", "last_event_timestamp", "total_events",
-                  "final_payload", "conflation_timestamp")
+
+
+def _merged(records: DataFrame) -> DataFrame:
+    return records.groupBy("id").agg(
+        F.min("first_event_timestamp").alias("first_event_timestamp"),
+        F.max("last_event_timestamp").alias("last_event_timestamp"),
+        F.sum("total_events").cast("long").alias("total_events"),
+        F.max("latest").alias("latest"),
+        F.max("conflation_timestamp").alias("conflation_timestamp"),
+    )
 
 
 def landed_batch(root: str):
     """A ``foreachBatch`` function folding one batch of landed files into the keyed records."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         labelled = labelled_elements(batch).persist()
         try:
             rejects = keep_if(
@@ -57,17 +58,7 @@ def landed_batch(root: str):
                 F.max(F.struct("ts", "file_id", "position", "payload")).alias("latest"),
                 F.max("landed_at").alias("conflation_timestamp"),
             )
-            previous = latest_before(spark, root, "records", batch_id)
-            if previous is not None:
-                fresh = fresh.unionByName(spark.read.schema(STATE_SCHEMA).parquet(previous))
-            merged = fresh.groupBy("id").agg(
-                F.min("first_event_timestamp").alias("first_event_timestamp"),
-                F.max("last_event_timestamp").alias("last_event_timestamp"),
-                F.sum("total_events").cast("long").alias("total_events"),
-                F.max("latest").alias("latest"),
-                F.max("conflation_timestamp").alias("conflation_timestamp"),
-            )
-            write_batch(merged, root, "records", batch_id)
+            merge_buckets(fresh, f"{root}/records", STATE_SCHEMA, _merged, version=batch_id)
         finally:
             labelled.unpersist()
     return handle
@@ -75,7 +66,7 @@ def landed_batch(root: str):
 
 def start_landed_files_stream(spark: SparkSession, data_dir: str, root: str,
                               max_files_per_trigger: int | None = None):
-    """Start the landed-files stream over ``event_files*.parquet`` (``availableNow``)."""
+    """Start the landed-files stream over the landed-file table (``availableNow``)."""
     return (
         table_stream(spark, data_dir, "event_files", FILES_SCHEMA, max_files_per_trigger)
         .writeStream.foreachBatch(landed_batch(root))
@@ -87,12 +78,7 @@ def start_landed_files_stream(spark: SparkSession, data_dir: str, root: str,
 
 def current_records(spark: SparkSession, root: str) -> DataFrame:
     """The keyed records after the latest processed batch."""
-    ids = batch_ids(spark, root, "records")
-    if not ids:
-        return spark.createDataFrame([], STATE_SCHEMA).select(
-            *RECORD_COLUMNS[:4], F.lit(None).cast("string").alias("final_payload"),
-            "conflation_timestamp")
-    state = spark.read.schema(STATE_SCHEMA).parquet(batch_path(root, "records", ids[-1]))
+    state = read_parts(spark, f"{root}/records", STATE_SCHEMA)
     return state.select(
         "id", "first_event_timestamp", "last_event_timestamp", "total_events",
         F.col("latest.payload").alias("final_payload"), "conflation_timestamp",

@@ -40,16 +40,18 @@ def made_up_feed(n=500, seed=11):
     return rows
 
 
-def write_split(rows, folder, parts):
+def write_split(rows, folder, parts, first=0):
+    """Land the rows as so many part files, in order."""
     schema = pa.schema([("feed_offset", pa.int64()), ("shard", pa.int32()),
                         ("received_at", pa.timestamp("us", tz="UTC")), ("raw", pa.string())])
     size = (len(rows) + parts - 1) // parts
     for p in range(parts):
         chunk = rows[p * size:(p + 1) * size]
         table = pa.Table.from_pylist(chunk, schema=schema)
-        path = os.path.join(folder, f"event_feed-{p:03d}.parquet")
+        os.makedirs(os.path.join(folder, "event_feed.parquet"), exist_ok=True)
+        path = os.path.join(folder, "event_feed.parquet", f"part-{first + p:03d}.parquet")
         pq.write_table(table, path)
-        os.utime(path, (1_700_000_000 + p, 1_700_000_000 + p))
+        os.utime(path, (1_700_000_000 + first + p, 1_700_000_000 + first + p))
 
 
 def clean(rows):
@@ -67,12 +69,9 @@ def test_debounce_service_across_batches_and_restart(spark):
     write_split(rows[:300], src, 3)
     run_to_end(debounce.start_debounce(spark, src, root, max_events=7, max_files_per_trigger=1))
     # More files land; the stream resumes from its checkpoint.
-    extra = tempfile.mkdtemp(prefix="feed-more-")
-    write_split(rows[300:], extra, 2)
-    for name in os.listdir(extra):
-        os.rename(os.path.join(extra, name), os.path.join(src, "event_feed-9" + name[-11:]))
+    write_split(rows[300:], src, 2, first=3)
     run_to_end(debounce.start_debounce(spark, src, root, max_events=7, max_files_per_trigger=1))
-    debounce.flush(spark, root)
+    debounce.shut_down(spark, root)
     expected = {(r["id"], r["first_received_at"]): (r["total_events"], r["skewed_events"],
                                                      r["out_of_order_events"], r["final_payload"])
                 for r in B.replay(clean(rows), cap=7)}
@@ -134,10 +133,7 @@ def test_intake_resumes_without_repeating(spark):
     root = tempfile.mkdtemp(prefix="intake-")
     write_split(rows[:120], src, 2)
     run_to_end(intake.start_intake(spark, src, root, max_files_per_trigger=1))
-    extra = tempfile.mkdtemp(prefix="feed-more-")
-    write_split(rows[120:], extra, 1)
-    for name in os.listdir(extra):
-        os.rename(os.path.join(extra, name), os.path.join(src, "event_feed-9" + name[-11:]))
+    write_split(rows[120:], src, 1, first=2)
     query = intake.start_intake(spark, src, root, max_files_per_trigger=1)
     run_to_end(query)
     observed = [p["observedMetrics"][intake.INTAKE_METRICS] for p in query.recentProgress
@@ -165,7 +161,8 @@ def test_landed_files_stream_equals_file_run(spark):
                       "landed_at": BASE + timedelta(hours=i), "body": body})
     for i in range(3):
         part = pa.Table.from_pylist(files[i * 2:(i + 1) * 2], schema=schema)
-        path = os.path.join(src, f"event_files-{i}.parquet")
+        os.makedirs(os.path.join(src, "event_files.parquet"), exist_ok=True)
+        path = os.path.join(src, "event_files.parquet", f"part-{i}.parquet")
         pq.write_table(part, path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     run_to_end(landed.start_landed_files_stream(spark, src, root, max_files_per_trigger=1))
