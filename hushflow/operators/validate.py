@@ -155,9 +155,13 @@ def label_values(df: DataFrame, value_col: str, text_col: str | None = None,
     return _events_view(message_fields(df, value_col, text_col, raw_key_text))
 
 
-def clean_events(labelled: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The clean rows of a labelled frame as events: ``id, ts, payload`` plus ``keep``."""
-    return keep_if(labelled, F.col("error_code").isNull(), [*keep, "id", "ts", "payload"])
+def clean_events(labelled: DataFrame, keep: tuple[str, ...] = (), payload: bool = True) -> DataFrame:
+    """The clean rows of a labelled frame as events: ``id, ts, payload`` plus ``keep``.
+
+    Without ``payload`` its column is NULL, and payload texts are never made.
+    """
+    text = F.col("payload") if payload else F.lit(None).cast("string").alias("payload")
+    return keep_if(labelled, F.col("error_code").isNull(), [*keep, "id", "ts", text])
 
 
 def quarantine(

@@ -50,9 +50,16 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_events(feed(spark, data_dir))
 
 
-def written_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean feed events written once as a table, for jobs that read them twice."""
-    return written(events(spark, data_dir), "feed-events")
+def written_events(spark: SparkSession, data_dir: str, payload: bool = True, received_by: datetime | None = None) -> DataFrame:
+    """Clean feed events written once as a table, for jobs that read them twice.
+
+    Jobs that don't return payloads leave them out, and those that look at a
+    moment read only what was ``received_by`` then.
+    """
+    messages = feed(spark, data_dir)
+    if received_by is not None:
+        messages = messages.where(F.col("received_at") <= F.lit(received_by).cast("timestamp"))
+    return written(feed_events(messages, payload), "feed-events")
 
 
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +141,7 @@ def bursts_per_key(spark: SparkSession, data_dir: str, gap_seconds: float = 30.0
 
 
 def _arrival_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.sequence_arrivals(written_events(spark, data_dir), seq=SEQ)
+    return C.sequence_arrivals(written_events(spark, data_dir, payload=False), seq=SEQ)
 
 
 def flag_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,24 +170,24 @@ def replay_live_engine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live debouncer's load per hour, to size its state: events, records, open keys, longest hold."""
-    clean = written_events(spark, data_dir)
+    clean = written_events(spark, data_dir, payload=False)
     records = C.replay_engine(clean, seq=SEQ).select("first_received_at", "conflation_timestamp")
     return service_load(clean, written(records, "record-times"))
 
 
 def open_bursts(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
     """Keys whose live burst is still open at ``as_of``."""
-    return C.open_bursts(written_events(spark, data_dir), as_of, seq=SEQ)
+    return C.open_bursts(written_events(spark, data_dir, payload=False, received_by=as_of), as_of, seq=SEQ)
 
 
 def conflation_summary(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF) -> DataFrame:
     """The live engine's counters at ``as_of``."""
-    return C.conflation_summary(written_events(spark, data_dir), as_of, seq=SEQ)
+    return C.conflation_summary(written_events(spark, data_dir, payload=False, received_by=as_of), as_of, seq=SEQ)
 
 
 def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean event's rank among its key's events in ``(ts, feed_offset)`` order."""
-    return C.order_events(written_events(spark, data_dir), seq=SEQ).select(
+    return C.order_events(written_events(spark, data_dir, payload=False), seq=SEQ).select(
         "feed_offset", "id", "ts", "event_rank"
     )
 
@@ -188,7 +195,7 @@ def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_dropped(spark: SparkSession, data_dir: str,
                       lateness_seconds: float = LATENESS_SECONDS) -> DataFrame:
     """Clean events more than the lateness allowance behind the greatest earlier timestamp."""
-    return late_events(written_events(spark, data_dir), lateness_seconds, seq=SEQ).where(
+    return late_events(written_events(spark, data_dir, payload=False), lateness_seconds, seq=SEQ).where(
         "late"
     ).select("feed_offset", "id", "ts", "received_at", "max_ts_before", "behind_us")
 

@@ -26,12 +26,13 @@ def labelled_feed(feed: DataFrame) -> DataFrame:
     return label_messages(feed.select(*FEED_COLUMNS), "raw")
 
 
-def feed_events(feed: DataFrame) -> DataFrame:
+def feed_events(feed: DataFrame, payload: bool = True) -> DataFrame:
     """Clean feed events: ``feed_offset, received_at, id, ts, payload``.
 
-    Repeated messages stay repeated: each delivery is an event.
+    Repeated messages stay repeated: each delivery is an event.  Jobs that
+    don't look at payloads save the work of writing them out.
     """
-    return clean_events(labelled_feed(feed), keep=("feed_offset", "received_at"))
+    return clean_events(labelled_feed(feed), keep=("feed_offset", "received_at"), payload=payload)
 
 
 def feed_rejects(feed: DataFrame, rejected_at=None) -> DataFrame:
