@@ -19,7 +19,6 @@ import heapq
 import os
 import sys
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -177,12 +176,6 @@ class Pieces:
         return tokens[_runs((np.cumsum(many) - many)[which], many[which])], stops
 
 
-@cache
-def _pieces(model: bytes) -> Pieces:
-    """One vocabulary for each worker process."""
-    return Pieces(model)
-
-
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with ``ids``, ``decoded`` and ``agrees``, replacing columns of these names.
 
@@ -195,7 +188,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(shared.value)
+        pieces = Pieces(shared.value)
         for batch in batches:
             for piece, _, _ in tb.text_slices(batch, limit=2 << 20):
                 texts = [t or "" for t in piece.column("text").to_pylist()]
