@@ -9,9 +9,15 @@ bursts are flushed, the output equals batch conflation of the on-time events.
 State between micro-batches is the slice summaries (see
 :mod:`hushflow.operators.bursts`) of bursts that may still grow, plus the
 greatest timestamp seen.  A burst is emitted once its last timestamp plus
-the gap lies before that greatest timestamp minus the allowance: no on-time
-event can reach it any more.  State is a table per batch id under the job's
-folder, so a replayed batch recomputes from the same inputs.
+the gap lies before that greatest timestamp minus the allowance, the horizon:
+no on-time event can reach it any more.
+
+The state is kept in periods of event time (see :mod:`hushflow.sinks.parts`).
+A batch reads and rewrites the periods that its events fall in and those up to
+the horizon, where bursts end, and leaves the rest alone.  A burst that ends
+before the horizon has all its slices there, so no other period can change it.
+Each batch writes a version of its own, so a replayed batch starts from the
+same state.
 """
 
 from __future__ import annotations
@@ -21,6 +27,7 @@ from pyspark.sql import functions as F
 
 from hushflow.operators.bursts import number_bursts, seconds_to_micros, slice_summaries
 from hushflow.operators.lateness import late_events
+from hushflow.sinks.parts import manifest, read_parts, replace_parts, versions
 from hushflow.sources.feed import feed_events
 from hushflow.streaming.common import (
     batch_ids,
@@ -46,6 +53,21 @@ STATE_SCHEMA = (
 )
 META_SCHEMA = "max_ts_us BIGINT, events BIGINT, dropped BIGINT, emitted BIGINT"
 
+#: Periods of state that the lateness allowance is cut into.
+PERIODS = 64
+
+
+def _period_slices(gap_us: int, lateness_us: int) -> int:
+    """Slices in one period of state."""
+    return max(1, lateness_us // (PERIODS * gap_us))
+
+
+def _merged(slices: DataFrame) -> DataFrame:
+    return slices.groupBy("id", "_slice").agg(
+        F.sum("n").cast("long").alias("n"), F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"), F.max("last").alias("last"),
+    )
+
 
 def _records(numbered: DataFrame, gap_us: int) -> DataFrame:
     return numbered.groupBy("id", "burst").agg(
@@ -73,6 +95,7 @@ def event_time_batch(root: str, gap_seconds: float, lateness_seconds: float):
     """A ``foreachBatch`` function advancing the event-time burst state by one batch."""
     gap_us = seconds_to_micros(gap_seconds)
     lateness_us = int(round(lateness_seconds * 1_000_000))
+    slices = _period_slices(gap_us, lateness_us)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -100,29 +123,29 @@ def event_time_batch(root: str, gap_seconds: float, lateness_seconds: float):
             ts_us = F.unix_micros(F.col("ts"))
             fresh = slice_summaries(on_time, "id", ts_us, [ts_us, F.col("feed_offset")],
                                     gap_us, last_fields=("_payload",)).drop("first")
-            previous = latest_before(spark, root, "state", batch_id)
-            if previous is not None:
-                fresh = fresh.unionByName(spark.read.schema(STATE_SCHEMA).parquet(previous))
-            merged = fresh.groupBy("id", "_slice").agg(
-                F.sum("n").cast("long").alias("n"), F.min("lo").alias("lo"),
-                F.max("hi").alias("hi"), F.max("last").alias("last"),
-            )
-            numbered = number_bursts(merged, "id", gap_us).withColumn(
+            max_ts = max((v for v in (seed, totals.max_ts_us) if v is not None), default=None)
+            horizon = None if max_ts is None else max_ts - lateness_us
+            period = F.floor(F.col("_slice") / slices).cast("long")
+            fresh = fresh.persist()
+            # One row per period that the batch touches.
+            touched = {str(row.p) for row in fresh.select(period.alias("p")).distinct().collect()}
+            if horizon is not None:
+                touched |= {p for p in manifest(spark, f"{root}/state", batch_id) if int(p) <= horizon // gap_us // slices}
+            held = read_parts(spark, f"{root}/state", STATE_SCHEMA, batch_id, touched)
+            numbered = number_bursts(_merged(fresh.unionByName(held)), "id", gap_us).withColumn(
                 "_burst_hi", F.max("hi").over(Window.partitionBy("id", "burst"))
             )
-            max_ts = max(v for v in (seed, totals.max_ts_us) if v is not None) \
-                if (seed is not None or totals.max_ts_us is not None) else None
-            if max_ts is None:
-                closed = F.lit(False)
-            else:
-                closed = (F.col("_burst_hi") + gap_us) < F.lit(max_ts - lateness_us)
+            closed = F.lit(False) if horizon is None else (F.col("_burst_hi") + gap_us) < F.lit(horizon)
             numbered = numbered.withColumn("_closed", closed).persist()
             try:
                 write_batch(_records(numbered.where("_closed"), gap_us), root, "records", batch_id)
-                write_batch(numbered.where(~F.col("_closed")).select(
-                    "id", "_slice", "n", "lo", "hi", "last"), root, "state", batch_id)
+                still_open = numbered.where(~F.col("_closed")).select(
+                    "id", "_slice", "n", "lo", "hi", "last", period.alias("_period"))
+                # Rows of one period go to one file, or to several if they are many.
+                replace_parts(still_open.hint("rebalance", "_period"), f"{root}/state", F.col("_period"), touched, batch_id)
             finally:
                 numbered.unpersist()
+                fresh.unpersist()
             emitted = spark.read.parquet(batch_path(root, "records", batch_id)).count()
             meta = spark.createDataFrame(
                 [(max_ts, events_so_far + totals.events, dropped_so_far + totals.dropped,
@@ -143,14 +166,12 @@ def flush(spark: SparkSession, root: str, gap_seconds: float) -> None:
     a flush that broke off can be run again.
     """
     gap_us = seconds_to_micros(gap_seconds)
-    ids = batch_ids(spark, root, "state")
-    if not ids:
-        return
-    state = spark.read.schema(STATE_SCHEMA).parquet(batch_path(root, "state", ids[-1]))
+    state = read_parts(spark, f"{root}/state", STATE_SCHEMA)
     if state.isEmpty():
         return
-    write_batch(_records(number_bursts(state, "id", gap_us), gap_us), root, "flushed", ids[-1])
-    write_batch(spark.createDataFrame([], STATE_SCHEMA), root, "state", ids[-1])
+    newest = versions(spark, f"{root}/state")[-1]
+    write_batch(_records(number_bursts(state, "id", gap_us), gap_us), root, "flushed", newest)
+    replace_parts(spark.createDataFrame([], STATE_SCHEMA), f"{root}/state", F.lit(None), manifest(spark, f"{root}/state", newest), newest)
 
 
 def start_event_time_stream(spark: SparkSession, data_dir: str, root: str,

@@ -6,6 +6,7 @@ import tempfile
 
 from conftest import at
 from hushflow.operators.records import compact_put_log, latest_per_key, upsert_records
+from hushflow.sinks.item_table import put_into_table, table_items
 from hushflow.sinks.writers import put_items, read_table, replace_table, write_put_log, write_with
 
 RECORDS = "id STRING, first_event_timestamp TIMESTAMP, last_event_timestamp TIMESTAMP, " \
@@ -87,3 +88,11 @@ def test_replace_table_switches_versions(spark):
     replace_table(records(spark), root)
     replace_table(records(spark).where("id = 'b'"), root)
     assert [r.id for r in read_table(spark, root).collect()] == ["b"]
+
+
+def test_item_table_keeps_latest_item_whatever_is_repeated(spark, tmp_path):
+    table = f"{tmp_path}/items"
+    put_into_table(records(spark), table)
+    put_into_table(records(spark).where("total_events = 2"), table)  # an older record, put again
+    got = {r.id: (r.item.total_events.N, r.item.payload.S) for r in table_items(spark, table).collect()}
+    assert got == {"a": ("3", '{"x": 2}'), "b": ("1", "{}")}

@@ -15,7 +15,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import brute_force as B
-from conftest import BASE
+from conftest import BASE, at
+from hushflow.sinks.item_table import item_table_sink, table_items
+from hushflow.sinks.parts import manifest
 from hushflow.streaming import debounce, event_time, intake, landed, wall_clock
 from hushflow.streaming.common import read_batches, run_to_end
 
@@ -107,6 +109,28 @@ def test_event_time_stream_drops_late_and_matches_batch(spark):
     assert dropped == set(late)
 
 
+def test_event_time_state_keeps_untouched_periods(spark, tmp_path):
+    """A batch rewrites only the periods of its own events and those where bursts end."""
+    def land(offset, seconds):
+        rows = [(offset + i, 0, at(s), json.dumps({"id": "k", "timestamp": at(s).isoformat(), "payload": {"at": s}}))
+                for i, s in enumerate(seconds)]
+        spark.createDataFrame(rows, intake.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/event_feed.parquet")
+        run_to_end(event_time.start_event_time_stream(spark, f"{tmp_path}/in", root, lateness_seconds=6_400))
+
+    root = f"{tmp_path}/out"
+    land(0, [0, 1_000, 1_020, 3_000])
+    first = manifest(spark, f"{root}/state")
+    land(10, [3_020, 1_045])
+    second = manifest(spark, f"{root}/state")
+    changed = {part for part in first if first[part] != second[part]}
+    assert 0 < len(changed) < len(first)
+    land(20, [1_045 + 30 + 6_400 + 60])  # now the first two bursts have ended
+    assert sorted((r.total_events, json.loads(r.final_payload)["at"]) for r in event_time.emitted_records(spark, root).collect()) == [(1, 0), (3, 1_045)]
+    event_time.flush(spark, root, 30.0)
+    assert sorted(r.total_events for r in event_time.emitted_records(spark, root).collect()) == [1, 1, 2, 3]
+    assert manifest(spark, f"{root}/state") == {}
+
+
 def test_wall_clock_debounce_closes_quiet_keys(spark):
     rows = made_up_feed(n=120, seed=13)
     src = tempfile.mkdtemp(prefix="feed-")
@@ -208,6 +232,19 @@ def test_debounce_puts_items_per_batch(spark):
     assert sum(int(i["total_events"]["N"]) for i in items) == len(clean(rows))
 
 
+def test_debounce_leaves_latest_items_in_table(spark, tmp_path):
+    rows = made_up_feed(n=150, seed=17)
+    write_split(rows, str(tmp_path), 3)
+    root, table = f"{tmp_path}/service", f"{tmp_path}/items"
+    debounce.run_debounce(spark, str(tmp_path), root, max_files_per_trigger=1, on_records=item_table_sink(table))
+    latest = {}
+    for r in debounce.emitted_records(spark, root).collect():
+        if r.id not in latest or r.conflation_timestamp > latest[r.id].conflation_timestamp:
+            latest[r.id] = r
+    got = {r.id: (r.item.total_events.N, r.item.payload.S) for r in table_items(spark, table).collect()}
+    assert got == {k: (str(r.total_events), r.final_payload) for k, r in latest.items()}
+
+
 class _HeldState:
     """The part of Spark's group state that the debouncer uses, with a clock set by the test."""
 
