@@ -5,11 +5,15 @@ nothing of their own, such as article numbers, become the wildcard ``*``, and
 so do branches whose labelled pages are statistically like their siblings'.
 Only branches that differ stay apart, at any depth.  A template is blocked when the smoothed
 share of good pages among its labelled ones is too small.
+
+The tree grows from the labelled pages alone.  All pages then find their
+templates in one pass, with a join only for the levels that have branches.
 """
 
 from __future__ import annotations
 
 import string
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,56 +54,82 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return rule, verdict
 
 
-def add_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """Add ``template`` to (host, path, good, ...); ``good`` is 1, 0 or null for unlabelled pages."""
-    here = ["host", "template", "segment"]
-    rows = urls.withColumns({"template": F.lit(""), "stem": F.lit(""), "stem_size": F.lit(0)})
-    parts = F.split(F.regexp_replace("path", "^/", ""), "/")
+@dataclass(frozen=True)
+class Tree:
+    """For every level the branches that stay apart (host, template, segment, own), or None without any."""
+
+    levels: list[DataFrame | None]
+    depth: int
+
+
+def _roots(urls: DataFrame) -> DataFrame:
+    return urls.withColumns({"template": F.lit(""), "stem": F.lit(""), "stem_size": F.lit(0), "parts": F.split(F.regexp_replace("path", "^/", ""), "/")})
+
+
+def _descend(rows: DataFrame, level: int, depth: int, apart: DataFrame | None) -> DataFrame:
+    """Lengthen each template by the segment at ``level``; the stem ends at the last one with a place of its own."""
+    rows = rows.withColumn("segment", F.try_element_at("parts", F.lit(level + 1)))
+    rows = rows.withColumn("own", F.lit(None).cast("string")) if apart is None else rows.join(apart, ["host", "template", "segment"], "left")
+    rows = rows.withColumn("template", F.when(F.col("segment").isNull(), F.col("template"))
+                           .otherwise(F.concat("template", F.lit("/"), F.coalesce("own", F.lit("*")))))
+    placed = F.col("segment").isNotNull() & (F.lit(level < depth) | F.col("own").isNotNull())
+    return rows.withColumns({"stem": F.when(placed, F.col("template")).otherwise(F.col("stem")),
+                             "stem_size": F.when(placed, level + 1).otherwise(F.col("stem_size"))}).drop("own", "segment")
+
+
+def grow_tree(labelled: DataFrame, depth: int = DEPTH) -> Tree:
+    """The template tree of labelled pages (host, path, good), where ``good`` is 1 or 0."""
+    levels: list[DataFrame | None] = []
+    rows = _roots(labelled)
     for level in count():
         if level >= depth:
-            # A branch and its siblings need more than MIN_LABELLED labelled pages that go on.
-            further = rows.where((F.size(parts) > level) & F.col("good").isNotNull()).groupBy("host", "template").agg(F.count("*").alias("n"))
+            # A branch and its siblings need more than MIN_LABELLED pages that go on.
+            further = rows.where(F.size("parts") > level).groupBy("host", "template").agg(F.count("*").alias("n"))
             if further.where(F.col("n") > MIN_LABELLED).isEmpty():
-                break
+                return Tree(levels, depth)
             rows = written(rows, "paths")
-        rows = rows.withColumn("segment", F.try_element_at(parts, F.lit(level + 1)))
-        branches = rows.where("segment IS NOT NULL AND good IS NOT NULL").groupBy(*here).agg(F.sum("good").alias("good"), F.count("*").alias("n"))
-        level_sums = branches.groupBy("host", "template").agg(F.sum("good").alias("all_good"), F.sum("n").alias("all_n"))
+        branches = (rows.withColumn("segment", F.try_element_at("parts", F.lit(level + 1))).where("segment IS NOT NULL")
+                    .groupBy("host", "template", "segment").agg(F.sum("good").alias("good"), F.count("*").alias("n")))
+        sums = branches.groupBy("host", "template").agg(F.sum("good").alias("all_good"), F.sum("n").alias("all_n"))
         rest_n, rest_good = F.col("all_n") - F.col("n"), F.col("all_good") - F.col("good")
         share = F.col("all_good") / F.col("all_n")
         error = F.sqrt(share * (1 - share) * (1 / F.col("n") + 1 / rest_n))
         differs = F.abs(F.col("good") / F.col("n") - rest_good / rest_n) > APART * error
-        apart = written(branches.where(F.col("n") >= MIN_LABELLED).join(level_sums, ["host", "template"])
-                        .where((rest_n > 0) & differs).select(*here, F.col("segment").alias("own")), "branches")
-        rows = rows.join(apart, here, "left").withColumn(
-            "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.coalesce("own", F.lit("*")))))
-        # The stem ends at the last segment with a place of its own.
-        placed = F.col("segment").isNotNull() & (F.lit(level < depth) | F.col("own").isNotNull())
-        rows = rows.withColumns({"stem": F.when(placed, F.col("template")).otherwise(F.col("stem")),
-                                 "stem_size": F.when(placed, level + 1).otherwise(F.col("stem_size"))}).drop("own", "segment")
-    more = F.size(parts) > F.col("stem_size")
-    return rows.withColumn("template", F.when(more, F.concat("stem", F.lit("/**"))).otherwise(F.col("stem"))).drop("stem", "stem_size")
+        apart = written(branches.where(F.col("n") >= MIN_LABELLED).join(sums, ["host", "template"])
+                        .where((rest_n > 0) & differs).select("host", "template", "segment", F.col("segment").alias("own")), "branches")
+        levels.append(None if apart.isEmpty() else apart)
+        rows = _descend(rows, level, depth, levels[-1])
+
+
+def add_templates(urls: DataFrame, tree: Tree) -> DataFrame:
+    """Add each page's ``template`` to (host, path, ...)."""
+    rows = _roots(urls)
+    for level, apart in enumerate(tree.levels):
+        rows = _descend(rows, level, tree.depth, apart)
+    more = F.size("parts") > F.col("stem_size")
+    return rows.withColumn("template", F.when(more, F.concat("stem", F.lit("/**"))).otherwise(F.col("stem"))).drop("stem", "stem_size", "parts")
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict, template, purity) for each row of ``pages``.
 
-    ``labels`` holds (page_id, good) for some pages, one row each.  A null url,
-    or one without ``://``, has an empty host and path and is judged with
-    others like it.  Without any labels every page outside the rules is
-    allowed.
+    ``labels`` holds (page_id, good) for some pages; a page with labels that
+    disagree is not good.  A null url, or one without ``://``, has an empty host
+    and path and is judged with others like it.  Without any labels every page
+    outside the rules is allowed.
     """
-    urls = (pages.select("page_id", "url").join(labels.select("page_id", F.col("good").cast("int").alias("good")).dropDuplicates(["page_id"]), "page_id", "left")
-            .select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "good"))
-    rows = written(add_templates(written(urls, "urls")), "templates")
-    nodes = rows.where("good IS NOT NULL").groupBy("host", "template").agg(F.sum("good").alias("good"), F.count("*").alias("n"))
+    urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    known = labels.where("good IS NOT NULL").groupBy("page_id").agg(F.min(F.col("good").cast("int")).alias("good"))
+    labelled = written(urls.join(known, "page_id").select("host", "path", "good"), "labelled-urls")
+    tree = grow_tree(labelled)
+    nodes = written(add_templates(labelled, tree).groupBy("host", "template").agg(F.sum("good").alias("good"), F.count("*").alias("n")), "templates")
     hosts = nodes.groupBy("host").agg(F.sum("good").alias("host_good"), F.sum("n").alias("host_n"))
-    overall = rows.agg(F.coalesce(F.avg("good"), F.lit(1.0))).first()[0]
+    overall = nodes.agg(F.coalesce(F.try_divide(F.sum("good"), F.sum("n")), F.lit(1.0))).first()[0]
     of_host = (F.col("host_good") + PRIOR * overall) / (F.col("host_n") + PRIOR)
     purity = nodes.join(hosts, "host").select("host", "template", ((F.col("good") + PRIOR * of_host) / (F.col("n") + PRIOR)).alias("purity"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     learned = F.when(F.coalesce("purity", F.lit(overall)) < MIN_PURITY, "block").otherwise("allow")
-    return (rows.join(purity, ["host", "template"], "left")
+    return (add_templates(urls, tree).join(purity, ["host", "template"], "left")
             .select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, learned).alias("verdict"), "template", "purity"))
 
 
