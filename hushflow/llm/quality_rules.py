@@ -168,10 +168,12 @@ def _grow(table: dict[str, np.ndarray], bad: np.ndarray) -> Rule:
     return rule
 
 
-def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray) -> list[Rule]:
-    """An ordered list of conjunctions that reject bad rows; rows that none covers are good."""
+def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, prune: np.ndarray) -> list[Rule]:
+    """An ordered list of conjunctions that reject bad rows; rows that none covers are good.
+
+    Rules grow on the rows outside ``prune``, and are cut back and judged on those inside.
+    """
     rules: list[Rule] = []
-    prune = np.arange(len(bad)) % 3 == 2
     left = np.ones(len(bad), bool)
     while (left & bad & ~prune).sum() >= 5:
         rows = left & ~prune
@@ -219,20 +221,23 @@ def base_failed() -> Column:
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``docs`` with their counts, ``base_failed``, ``rule`` and ``kept``.
 
-    ``labels`` holds (doc_id, bad); rows with a null in either are ignored.
+    ``labels`` holds (doc_id, bad); rows with a null in either are ignored, and
+    a document with labels that disagree is bad.  A third of the labelled
+    documents only prunes the rules: neither they nor the word list have seen it.
     Without labels no rule is learned and only the base test rejects.  A null
     text has no words, so the base test rejects it.  Columns named like the
     results are replaced.
     """
     docs = docs.drop("base_failed", "rule", "kept")
-    chosen = (labels.where("doc_id IS NOT NULL AND bad IS NOT NULL").dropDuplicates(["doc_id"])
+    chosen = (labels.where("doc_id IS NOT NULL AND bad IS NOT NULL").groupBy("doc_id").agg(F.max("bad").alias("bad"))
+              .withColumn("prune", F.pmod(F.xxhash64("doc_id", F.lit("prune")), F.lit(3)) == 2)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     # At most ``sample_rows`` rows of two numbers.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    listed = word_list(labelled)
-    counted = with_counts(labelled, listed).where(~base_failed()).select("doc_id", "bad", *(share(s).alias(s) for s in SHARES))
+    listed = word_list(labelled.where("NOT prune"))
+    counted = with_counts(labelled, listed).where(~base_failed()).select("doc_id", "bad", "prune", *(share(s).alias(s) for s in SHARES))
     sample = counted.toPandas().sort_values("doc_id")
-    rules = learn_rules({s: sample[s].to_numpy(float) for s in SHARES}, sample["bad"].to_numpy(bool)) if len(sample) else []
+    rules = learn_rules({s: sample[s].to_numpy(float) for s in SHARES}, sample["bad"].to_numpy(bool), sample["prune"].to_numpy(bool)) if len(sample) else []
     judged = with_counts(docs, listed).withColumns({"base_failed": base_failed(), "rule": failed_rule(rules)})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 

@@ -216,15 +216,35 @@ def test_text_counts(docs):
         windows = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
         hit = covered(words, 5, lambda run, _, windows=windows: windows[run] > 1)
         got = rows[doc]
+        lines = [line for line in (text or "").split("\n") if SPACE.search(line)]
         assert (got.n_words, got.word_chars, got.n_repeat_words) == (len(words), sum(map(len, words)), sum(hit)), doc
-        assert got.base_failed == got.kept is False or got.kept == (not got.base_failed)
+        assert (got.n_symbols, got.n_dup_lines) == (sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines))), doc
+        assert got.base_failed == (len(words) < 10 or 100 * sum(hit) > 20 * len(words)), doc
+        assert got.kept == (not got.base_failed), doc
+
+
+def test_symbols_and_repeated_lines_are_counted(spark):
+    # Made-up lines: blank ones don't count, and a line with a trailing space is another line.
+    text = "a #1\n\na #1\n \na #1 \n<b> & 50% |\na #1\r\n$*"
+    counted = quality_rules.with_counts(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), np.zeros(0, np.uint64))
+    assert {r.doc_id: (r.n_symbols, r.n_dup_lines) for r in counted.collect()} == {1: (11, 1), 2: (0, 0)}
+
+
+def test_documents_that_prune_rules_teach_no_words(spark, monkeypatch):
+    """The word list sees two thirds of the labelled documents, and one with labels that disagree is bad."""
+    seen = []
+    monkeypatch.setattr(quality_rules, "word_list", lambda labelled: seen.append(labelled.select("doc_id", "bad").collect()) or np.zeros(0, np.uint64))
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    labels = docs.select("doc_id", F.lit(False).alias("bad")).union(docs.select("doc_id", F.lit(True).alias("bad")))
+    quality_rules.apply_quality_rules(docs, labels)
+    assert 150 < len(seen[0]) < 250 and all(r.bad for r in seen[0])
 
 
 def test_rules_find_a_planted_conjunction():
     draw = np.random.default_rng(3)
     table = {"a": draw.random(3000), "b": draw.random(3000)}
     bad = (table["a"] > 0.7) & (table["b"] < 0.4)
-    rules = quality_rules.learn_rules(table, bad)
+    rules = quality_rules.learn_rules(table, bad, np.arange(3000) % 3 == 2)
     found = np.any([quality_rules._holds(rule, table) for rule in rules], axis=0)
     assert (found == bad).mean() > 0.97
 
