@@ -223,7 +223,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = S
 
     ``labels`` holds (doc_id, bad); rows with a null in either are ignored, and
     a document with labels that disagree is bad.  A third of the labelled
-    documents only prunes the rules: neither they nor the word list have seen it.
+    documents only prunes the rules, with a word list that has not seen it; the
+    list that documents are judged by comes from all of them.
     Without labels no rule is learned and only the base test rejects.  A null
     text has no words, so the base test rejects it.  Columns named like the
     results are replaced.
@@ -238,6 +239,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = S
     counted = with_counts(labelled, listed).where(~base_failed()).select("doc_id", "bad", "prune", *(share(s).alias(s) for s in SHARES))
     sample = counted.toPandas().sort_values("doc_id")
     rules = learn_rules({s: sample[s].to_numpy(float) for s in SHARES}, sample["bad"].to_numpy(bool), sample["prune"].to_numpy(bool)) if len(sample) else []
+    # With the rules settled, the list takes in what all labelled documents tell.
+    listed = word_list(labelled)
     judged = with_counts(docs, listed).withColumns({"base_failed": base_failed(), "rule": failed_rule(rules)})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 

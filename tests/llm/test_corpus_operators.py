@@ -231,13 +231,14 @@ def test_symbols_and_repeated_lines_are_counted(spark):
 
 
 def test_documents_that_prune_rules_teach_no_words(spark, monkeypatch):
-    """The word list sees two thirds of the labelled documents, and one with labels that disagree is bad."""
+    """While rules are learned the word list sees two thirds of the labelled documents; one with labels that disagree is bad."""
     seen = []
     monkeypatch.setattr(quality_rules, "word_list", lambda labelled: seen.append(labelled.select("doc_id", "bad").collect()) or np.zeros(0, np.uint64))
     docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
     labels = docs.select("doc_id", F.lit(False).alias("bad")).union(docs.select("doc_id", F.lit(True).alias("bad")))
     quality_rules.apply_quality_rules(docs, labels)
     assert 150 < len(seen[0]) < 250 and all(r.bad for r in seen[0])
+    assert len(seen[-1]) == 300
 
 
 def test_rules_find_a_planted_conjunction():
