@@ -35,6 +35,7 @@ from hushflow.streaming.common import (
     latest_before,
     read_batches,
     run_to_end,
+    staging_table,
     write_batch,
 )
 from hushflow.streaming.intake import feed_stream
@@ -96,11 +97,12 @@ def event_time_batch(root: str, gap_seconds: float, lateness_seconds: float):
     gap_us = seconds_to_micros(gap_seconds)
     lateness_us = int(round(lateness_seconds * 1_000_000))
     slices = _period_slices(gap_us, lateness_us)
+    stage = staging_table(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seed, events_so_far, dropped_so_far, emitted_so_far = _previous_meta(spark, root, batch_id)
-        flagged = late_events(feed_events(batch), lateness_seconds, seq="feed_offset")
+        flagged = late_events(stage(feed_events(batch)), lateness_seconds, seq="feed_offset")
         best = F.greatest(F.unix_micros("max_ts_before"), F.lit(seed).cast("long"))
         flagged = (
             flagged.withColumn("_best", best)
