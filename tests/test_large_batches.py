@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import at, feed_frame
-from hushflow.sources.feed import feed_events
+from hushflow.sources.feed import feed_events, read_feed
 from hushflow.streaming import event_time, intake
 from hushflow.streaming.common import run_to_end
 
@@ -39,6 +39,12 @@ def small_splits(spark):
         spark.conf.set(name, value)
 
 
+def test_one_row_group_is_dealt_over_tasks(spark, folder, small_splits):
+    feed = read_feed(spark, f"{folder}/event_feed.parquet")
+    assert feed.count() == MESSAGES
+    assert most_rows(feed) < MESSAGES / 2
+
+
 def test_streamed_messages_are_dealt_over_tasks(spark, folder, small_splits):
     most = []
     query = (intake.feed_stream(spark, folder).writeStream.foreachBatch(lambda batch, _: most.append(most_rows(batch)))
