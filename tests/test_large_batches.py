@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import at, feed_frame
 from hushflow.sources.feed import feed_events, read_feed
-from hushflow.streaming import event_time, intake
+from hushflow.streaming import debounce, event_time, intake
 from hushflow.streaming.common import run_to_end
 
 MESSAGES = 400
@@ -69,3 +69,18 @@ def test_event_time_stream_parses_each_message_once(spark, folder, monkeypatch):
     event_time.run_event_time_stream(spark, folder, f"{folder}/out")
     assert event_time.stream_counters(spark, f"{folder}/out").first().events_processed == MESSAGES
     assert parsed.value == MESSAGES
+
+
+@pytest.mark.parametrize("module, start", [(debounce, debounce.start_debounce)], ids=["debounce"])
+def test_labelled_batch_is_read_from_a_table(spark, folder, monkeypatch, module, start):
+    sources = []
+    write = module.write_batch
+
+    def noted(df, root, name, batch_id):
+        if name == "quarantine":
+            sources.extend(df.inputFiles())
+        write(df, root, name, batch_id)
+
+    monkeypatch.setattr(module, "write_batch", noted)
+    run_to_end(start(spark, folder, f"{folder}/out"))
+    assert sources and all("/out/_staged-" in source for source in sources)
