@@ -71,7 +71,8 @@ def test_event_time_stream_parses_each_message_once(spark, folder, monkeypatch):
     assert parsed.value == MESSAGES
 
 
-@pytest.mark.parametrize("module, start", [(debounce, debounce.start_debounce)], ids=["debounce"])
+@pytest.mark.parametrize("module, start", [
+    (debounce, debounce.start_debounce), (intake, intake.start_intake)], ids=["debounce", "intake"])
 def test_labelled_batch_is_read_from_a_table(spark, folder, monkeypatch, module, start):
     sources = []
     write = module.write_batch
