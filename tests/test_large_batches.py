@@ -1,13 +1,14 @@
 """Large inputs: messages are dealt over tasks, parsed once, and read back in splits."""
 
 import json
+import re
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import at, feed_frame
-from hushflow.sources.feed import feed_events, read_feed
+from hushflow.sources.feed import feed_events, labelled_feed, read_feed
 from hushflow.streaming import debounce, event_time, intake
 from hushflow.streaming.common import run_to_end
 
@@ -53,6 +54,14 @@ def test_streamed_messages_are_dealt_over_tasks(spark, folder, small_splits):
     assert len(most) == 1 and most[0] < MESSAGES / 2
 
 
+def test_validation_is_compiled(spark, folder, capsys):
+    """The JVM interprets generated methods of more than 8,000 bytes."""
+    labelled_feed(spark.read.parquet(f"{folder}/event_feed.parquet")).select(
+        "feed_offset", "received_at", "raw", "error_code", "error", "id", "ts", "payload").explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8_000
+
+
 def test_event_time_stream_parses_each_message_once(spark, folder, monkeypatch):
     parsed = spark.sparkContext.accumulator(0)
 
