@@ -54,6 +54,16 @@ def test_streamed_messages_are_dealt_over_tasks(spark, folder, small_splits):
     assert len(most) == 1 and most[0] < MESSAGES / 2
 
 
+def test_parsing_tasks_of_a_stream_follow_the_size_of_the_feed(spark, folder, monkeypatch):
+    monkeypatch.setattr(intake, "parse_tasks", lambda feed: 40)  # as for a feed of ten splits
+    dealt = []
+    query = (intake.feed_stream(spark, folder).writeStream
+             .foreachBatch(lambda batch, _: dealt.append(batch.select(F.spark_partition_id()).distinct().count()))
+             .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
+    run_to_end(query)
+    assert dealt[0] > 30
+
+
 def test_validation_is_compiled(spark, folder, capsys):
     """The JVM interprets generated methods of more than 8,000 bytes."""
     labelled_feed(spark.read.parquet(f"{folder}/event_feed.parquet")).select(
