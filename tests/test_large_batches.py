@@ -3,13 +3,14 @@
 import json
 import re
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import at, feed_frame
 from hushflow.sources.feed import feed_events, labelled_feed, read_feed
-from hushflow.streaming import debounce, event_time, intake
+from hushflow.streaming import debounce, event_time, intake, wall_clock
 from hushflow.streaming.common import run_to_end
 
 MESSAGES = 400
@@ -72,6 +73,16 @@ def test_validation_is_compiled(spark, folder, capsys):
     assert sizes and max(sizes) <= 8_000
 
 
+def test_wall_clock_run_waits_for_long_batches():
+    """The time allowed for records to close starts once the input is taken."""
+    query = SimpleNamespace(lastProgress=None, status={"isTriggerActive": True})
+    assert wall_clock._has_input(query)
+    query.lastProgress = {"numInputRows": 5}
+    assert wall_clock._has_input(query)
+    query.lastProgress = {"numInputRows": 0}
+    assert not wall_clock._has_input(query)
+
+
 def test_event_time_stream_parses_each_message_once(spark, folder, monkeypatch):
     parsed = spark.sparkContext.accumulator(0)
 
