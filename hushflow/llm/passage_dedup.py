@@ -116,7 +116,7 @@ def remove_passages(docs: DataFrame, min_words: int = MIN_WORDS, width: int = SK
 
     def cut(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            for piece, data, _ in tb.text_slices(frame, limit=8 << 20):
+            for piece, data, _ in tb.text_slices(frame, limit=1 << 20):
                 words = [(t.as_py() or "").encode().split() for t in piece.column("text")]
                 sizes = np.array([len(w) for w in words], np.int64)
                 row, start, stop = repeats.span_table(piece.column("spans"), sizes)
