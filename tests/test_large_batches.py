@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import at, feed_frame
+from hushflow.sources import parallelism
 from hushflow.sources.feed import feed_events, labelled_feed, read_feed
 from hushflow.streaming import debounce, event_time, intake, wall_clock
 from hushflow.streaming.common import run_to_end
@@ -115,3 +116,26 @@ def test_labelled_batch_is_read_from_a_table(spark, folder, monkeypatch, module,
     monkeypatch.setattr(module, "write_batch", noted)
     run_to_end(start(spark, folder, f"{folder}/out"))
     assert sources and all("/out/_staged-" in source for source in sources)
+
+
+@pytest.fixture()
+def record_tasks(spark, monkeypatch):
+    """How many tasks hold the records of each batch, with tables sized as if they had ten splits."""
+    monkeypatch.setattr(parallelism, "parse_tasks", lambda table: 40)
+    found, write, joining = [], debounce.write_batch, "spark.sql.adaptive.coalescePartitions.enabled"
+
+    def noted(df, root, name, batch_id):
+        if name == "records":
+            found.append(df.select(F.spark_partition_id()).distinct().count())
+        write(df, root, name, batch_id)
+
+    monkeypatch.setattr(debounce, "write_batch", noted)
+    spark.conf.set(joining, "false")
+    yield found
+    spark.conf.unset(joining)
+
+
+def test_tasks_forming_records_follow_the_size_of_a_batch(spark, folder, record_tasks):
+    run_to_end(debounce.start_debounce(spark, folder, f"{folder}/out", max_events=1))
+    assert record_tasks[0] > 30
+    assert debounce.emitted_records(spark, f"{folder}/out").count() == MESSAGES - 7  # each key's last one is open
