@@ -139,3 +139,13 @@ def test_tasks_forming_records_follow_the_size_of_a_batch(spark, folder, record_
     run_to_end(debounce.start_debounce(spark, folder, f"{folder}/out", max_events=1))
     assert record_tasks[0] > 30
     assert debounce.emitted_records(spark, f"{folder}/out").count() == MESSAGES - 7  # each key's last one is open
+
+
+def test_a_restart_sizes_its_shuffles_and_leaves_the_setting(spark, folder, record_tasks):
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    debounce.run_debounce(spark, folder, f"{folder}/out", max_events=1, stop_at=at(200))
+    record_tasks.clear()
+    debounce.run_debounce(spark, folder, f"{folder}/out", max_events=1)
+    assert record_tasks[0] > 30
+    assert debounce.emitted_records(spark, f"{folder}/out").count() == MESSAGES
+    assert spark.conf.get("spark.sql.shuffle.partitions") == configured
