@@ -149,3 +149,9 @@ def test_a_restart_sizes_its_shuffles_and_leaves_the_setting(spark, folder, reco
     assert record_tasks[0] > 30
     assert debounce.emitted_records(spark, f"{folder}/out").count() == MESSAGES
     assert spark.conf.get("spark.sql.shuffle.partitions") == configured
+
+
+def test_a_run_up_to_a_moment_sizes_its_shuffles(spark, folder, record_tasks):
+    debounce.run_debounce(spark, folder, f"{folder}/out", max_events=1, stop_at=at(200))
+    assert record_tasks[0] > 30
+    assert debounce.flushed_records(spark, f"{folder}/out").count() == 7
